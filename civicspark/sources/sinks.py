@@ -83,6 +83,7 @@ def create_staging_table(spark: SparkSession, name: str, schema: T.StructType, r
     """
     path = run_folder(root or warehouse_root(spark), name)
     quoted = _quote(name)
+    spark.catalog.dropTempView(name)
     spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE TABLE {quoted} ({columns}) USING parquet LOCATION '{path}'")
