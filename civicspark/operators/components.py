@@ -1,0 +1,43 @@
+"""Connected components of a grouped graph by label propagation with pointer jumping.
+
+Each vertex starts labelled with itself. A round sends every label across every link, keeps the
+minimum, then jumps each label to its own label's label, which shortens long chains quickly. The
+state is written each round to the shared checkpoint folder, so lineage stays short and a
+lost executor only repeats the current round. Rounds stop when no label changes; the result is the
+smallest vertex id reachable from each vertex.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civicspark.session import Scratch
+
+
+def connected_components(vertices: DataFrame, links: DataFrame, group: str = "gid", vertex: str = "pid",
+                         max_rounds: int = 10_000) -> DataFrame:
+    """Label every (group, vertex) with the smallest vertex connected to it within its group.
+
+    ``vertices`` has columns (group, vertex); ``links`` has (group, "a", "b") for undirected links.
+    Returns (group, vertex, component).
+    """
+    scratch = Scratch(vertices.sparkSession, "components")
+    both = links.select(group, "a", "b").unionByName(links.select(group, F.col("b").alias("a"), F.col("a").alias("b")))
+    both = scratch.keep(both)
+    labels = scratch.keep(vertices.select(group, vertex).distinct().withColumn("label", F.col(vertex)))
+    for _ in range(max_rounds):
+        sent = both.join(labels.select(group, F.col(vertex).alias("a"), "label"), [group, "a"]) \
+            .select(group, F.col("b").alias(vertex), "label")
+        lowered = labels.select(group, vertex, "label").unionByName(sent).groupBy(group, vertex).agg(F.min("label").alias("label"))
+        hop = lowered.select(F.col(group).alias("_g"), F.col(vertex).alias("_via"), F.col("label").alias("_hop"))
+        jumped = lowered.join(hop, (F.col(group) == F.col("_g")) & (F.col("label") == F.col("_via")), "left") \
+            .select(group, vertex, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
+        compared = jumped.join(labels.select(group, vertex, F.col("label").alias("_old")), [group, vertex])
+        previous = scratch.paths[-1]
+        nxt = scratch.keep(compared.select(group, vertex, "label", (F.col("label") != F.col("_old")).alias("_changed")))
+        scratch.release(previous)
+        labels = nxt.select(group, vertex, "label")
+        if nxt.filter("_changed").limit(1).count() == 0:
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -68,3 +68,33 @@ def unique_suffix() -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a raw table inside a data folder: one Parquet file or folder per table."""
     return os.path.join(root, f"{name}.parquet")
+
+
+class Scratch:
+    """Intermediate results written once as Parquet under the shared checkpoint folder.
+
+    Writing and reading back cuts lineage like ``checkpoint()`` but computes the plan only once
+    and keeps the data columnar. Folders are named per run; ``release`` deletes only folders this
+    object created.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.base = os.path.join(checkpoint_dir(spark).replace("file:", ""), f"{label}-{unique_suffix()}")
+        self.paths: list[str] = []
+        self.steps = 0
+
+    def keep(self, df):
+        path = os.path.join(self.base, f"step-{self.steps:04d}")
+        self.steps += 1
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self, path: str) -> None:
+        if path not in self.paths:
+            return
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        self.paths.remove(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,10 +45,18 @@ def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
             spark.sql(f"REFRESH TABLE {quoted}")
             return
         spark.sql(f"DROP TABLE {quoted}")
-    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {quoted} USING {fmt}{parts} LOCATION '{path}'")
+    try:
+        # schema and partition columns are read from the written files, keeping column metadata
+        spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{path}'")
+    except AnalysisException:
+        # an empty result leaves no files to read the schema from
+        data = [f for f in schema if f.name not in (partition_by or [])]
+        parts = [schema[c] for c in (partition_by or [])]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+        clause = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {quoted} ({columns}) USING {fmt}{clause} LOCATION '{path}'")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {quoted}")
+        spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
 
 
 def replace_table(df: DataFrame, name: str, root: str | None = None,
