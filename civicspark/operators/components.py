@@ -1,41 +1,106 @@
-"""Connected components of a grouped graph by label propagation with pointer jumping.
+"""Connected components of a grouped graph by label propagation with hooking and pointer jumping.
 
-Each vertex starts labelled with itself. A round sends every label across every link, keeps the
-minimum, then jumps each label to its own label's label, which shortens long chains quickly. The
-state is written each round to the shared checkpoint folder, so lineage stays short and a
-lost executor only repeats the current round. Rounds stop when no label changes; the result is the
-smallest vertex id reachable from each vertex.
+Each vertex starts labelled with itself. A round
+
+1. sends every label across every link and keeps the minimum (propagation);
+2. sends that minimum on to the vertex the old label names, so whole label trees adopt it at once
+   (hooking);
+3. replaces each label by its label's label, twice (pointer jumping).
+
+Every label is always the id of a vertex in the same component and labels only decrease, so when
+a round changes nothing each label is the smallest vertex id of its component. The state is
+written each round as Parquet to the shared checkpoint folder, so lineage stays short and a lost
+executor only repeats the current round.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicspark.session import Scratch
 
+# Largest group, in vertices, solved inside one task.
+LOCAL_LIMIT = 200_000
+
+
+def local_components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Smallest reachable index for each of ``n`` vertices linked by index pairs (a[i], b[i])."""
+    label = np.arange(n)
+    while True:
+        before = label.copy()
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+        label = label[label]
+        label = label[label]
+        if np.array_equal(label, before):
+            return label
+
+
+def _local_frame(group: str, vertex: str):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = pd.concat([pdf["a"], pdf["b"].dropna()], ignore_index=True)
+        codes, uniques = pd.factorize(ids, sort=True)
+        n_rows = len(pdf)
+        a_codes = codes[:n_rows]
+        linked = pdf["b"].notna().to_numpy()
+        b_codes = np.full(n_rows, -1)
+        b_codes[linked] = codes[n_rows:]
+        lab = local_components(a_codes[linked], b_codes[linked], len(uniques))
+        return pd.DataFrame({group: pdf[group].iloc[0], vertex: uniques, "component": uniques[lab]})
+    return solve
+
+
+def _jump(labels: DataFrame, group: str, vertex: str) -> DataFrame:
+    hop = labels.select(F.col(group).alias("_g"), F.col(vertex).alias("_via"), F.col("label").alias("_hop"))
+    joined = labels.join(hop, (F.col(group) == F.col("_g")) & (F.col("label") == F.col("_via")), "left")
+    return joined.select(group, vertex, "old", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
+
 
 def connected_components(vertices: DataFrame, links: DataFrame, group: str = "gid", vertex: str = "pid",
-                         max_rounds: int = 10_000) -> DataFrame:
+                         max_rounds: int = 10_000, local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """Label every (group, vertex) with the smallest vertex connected to it within its group.
 
     ``vertices`` has columns (group, vertex); ``links`` has (group, "a", "b") for undirected links.
     Returns (group, vertex, component).
     """
+    spark = vertices.sparkSession
+    scratch = Scratch(spark, "component-sizes")
+    sizes = scratch.keep(vertices.groupBy(group).agg(F.count(F.lit(1)).alias("_n")))
+    small = sizes.filter(F.col("_n") <= local_limit).select(group)
+    vtype = vertices.schema[vertex].dataType
+    rows = vertices.join(small, group, "left_semi").select(group, F.col(vertex).alias("a"), F.lit(None).cast(vtype).alias("b")) \
+        .unionByName(links.join(small, group, "left_semi").select(group, "a", "b"))
+    out_schema = T.StructType([vertices.schema[group], T.StructField(vertex, vtype), T.StructField("component", vtype)])
+    local = rows.groupBy(group).applyInPandas(_local_frame(group, vertex), out_schema)
+    if sizes.filter(F.col("_n") > local_limit).limit(1).count() == 0:
+        return local
+    large = propagate_components(vertices.join(small, group, "left_anti"), links.join(small, group, "left_anti"),
+                                 group, vertex, max_rounds)
+    return local.unionByName(large)
+
+
+def propagate_components(vertices: DataFrame, links: DataFrame, group: str = "gid", vertex: str = "pid",
+                         max_rounds: int = 10_000) -> DataFrame:
+    """The distributed rounds: any group size, lineage cut every round."""
     scratch = Scratch(vertices.sparkSession, "components")
     both = links.select(group, "a", "b").unionByName(links.select(group, F.col("b").alias("a"), F.col("a").alias("b")))
     both = scratch.keep(both)
     labels = scratch.keep(vertices.select(group, vertex).distinct().withColumn("label", F.col(vertex)))
     for _ in range(max_rounds):
+        own = labels.select(group, vertex, "label", F.col("label").alias("old"))
         sent = both.join(labels.select(group, F.col(vertex).alias("a"), "label"), [group, "a"]) \
-            .select(group, F.col("b").alias(vertex), "label")
-        lowered = labels.select(group, vertex, "label").unionByName(sent).groupBy(group, vertex).agg(F.min("label").alias("label"))
-        hop = lowered.select(F.col(group).alias("_g"), F.col(vertex).alias("_via"), F.col("label").alias("_hop"))
-        jumped = lowered.join(hop, (F.col(group) == F.col("_g")) & (F.col("label") == F.col("_via")), "left") \
-            .select(group, vertex, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
-        compared = jumped.join(labels.select(group, vertex, F.col("label").alias("_old")), [group, vertex])
+            .select(group, F.col("b").alias(vertex), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        lowered = own.unionByName(sent).groupBy(group, vertex).agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        hooks = lowered.select(group, F.col("old").alias(vertex), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        hooked = lowered.unionByName(hooks).groupBy(group, vertex).agg(F.min("label").alias("label"), F.min("old").alias("old")) \
+            .filter(F.col("old").isNotNull())
+        jumped = _jump(_jump(hooked, group, vertex), group, vertex)
         previous = scratch.paths[-1]
-        nxt = scratch.keep(compared.select(group, vertex, "label", (F.col("label") != F.col("_old")).alias("_changed")))
+        nxt = scratch.keep(jumped.select(group, vertex, "label", (F.col("label") != F.col("old")).alias("_changed")))
         scratch.release(previous)
         labels = nxt.select(group, vertex, "label")
         if nxt.filter("_changed").limit(1).count() == 0:
