@@ -42,36 +42,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
         .select(*df.columns)
 
 
-def ordered_first_non_null(order: Sequence[Column], value: Column) -> Column:
-    """Aggregate: the first non-NULL ``value`` when the group's rows are sorted by ``order``.
-
-    ``order`` items must already encode direction and NULL placement (see :func:`desc_nulls_last_key`
-    and :func:`asc_nulls_last_key`). Each output column is picked independently, so a group's result
-    may mix values of several rows.
-    """
-    return F.min(F.when(value.isNotNull(), F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], value.alias("v")))).v
-
-
-def desc_nulls_last_key(c: Column) -> list[Column]:
-    """Sort-key parts that order a numeric column descending with NULLs last."""
-    return [c.isNull(), -c]
-
-
-def asc_nulls_last_key(c: Column) -> list[Column]:
-    """Sort-key parts that order a column ascending with NULLs last."""
-    return [c.isNull(), c]
-
-
 def running_sum(value: str, keys: Sequence[str], order: str) -> Column:
     """Window: cumulative sum ordered by ``order`` on the default RANGE frame, so rows sharing an
     order value share a total; NULL until the first non-NULL value."""
     return F.sum(value).over(Window.partitionBy(*keys).orderBy(order))
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on every key where NULL matches NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

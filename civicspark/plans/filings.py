@@ -12,14 +12,13 @@ providers on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.functions.geometry import is_valid_wkt, parse_wkt, shape_area, shape_bounds, shape_points, shape_rings
 from civicspark.functions.text import dataset_name, layer_name, sanitize_name
 from civicspark.operators.dissolve import components, dissolve
-from civicspark.operators.relational import asc_nulls_last_key, desc_nulls_last_key, ordered_first_non_null
 from civicspark.sources.sinks import replace_table, write_quarantine
 from civicspark.sources.tables import SCHEMAS, conform, read_table
 from civicspark.session import table_path
@@ -80,20 +79,26 @@ def best_speed_per_block(filings: DataFrame, techs: list[str] = BEST_SPEED_TECHS
     and provider name ascending, NULLs last, and takes each column's first non-NULL value, so a
     pick may combine rows. Filings of the block whose speeds and FRN equal a pick (NULL matching
     NULL) are kept under that pick's names.
+
+    The filings are shuffled once, by (TECH, GEOID10). Within that partitioning a window per trade
+    name computes each pick, a window per block gathers the block's picks (one per trade name), and
+    every row is matched against them; the final de-duplication needs no further exchange.
     """
     s = _by_block(filings).filter(F.col("TECH").isin(*techs))
-    order = [*desc_nulls_last_key(F.col("MaxAdDown")), *desc_nulls_last_key(F.col("MaxAdUp")),
-             *asc_nulls_last_key(F.col("FRN")), *asc_nulls_last_key(F.col("ProviderName"))]
-    picks = s.filter(F.col("DBAName").isNotNull()).groupBy("TECH", "GEOID10", "DBAName").agg(
-        *[ordered_first_non_null(order, F.col(c)).alias(f"_p_{c}") for c in ["ProviderName", "FRN", "MaxAdDown", "MaxAdUp"]])
-    picks = picks.filter(F.col("_p_ProviderName").isNotNull()).select(
-        F.col("TECH").alias("_t"), F.col("GEOID10").alias("_g"), F.col("DBAName").alias("_p_DBAName"),
-        "_p_ProviderName", "_p_FRN", "_p_MaxAdDown", "_p_MaxAdUp")
-    cond = ((F.col("TECH") == F.col("_t")) & (F.col("GEOID10") == F.col("_g"))
-            & F.col("MaxAdDown").eqNullSafe(F.col("_p_MaxAdDown")) & F.col("MaxAdUp").eqNullSafe(F.col("_p_MaxAdUp"))
-            & F.col("FRN").eqNullSafe(F.col("_p_FRN")))
-    matched = s.join(picks, cond)
-    return matched.select("GEOID10", F.col("_p_ProviderName").alias("ProviderName"), F.col("_p_DBAName").alias("DBAName"),
+    order = [F.col("MaxAdDown").desc_nulls_last(), F.col("MaxAdUp").desc_nulls_last(),
+             F.col("FRN").asc_nulls_last(), F.col("ProviderName").asc_nulls_last()]
+    per_name = Window.partitionBy("TECH", "GEOID10", "DBAName").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pick = F.struct(F.col("DBAName").alias("DBAName"),
+                    *[F.first(c, ignorenulls=True).over(per_name).alias(c) for c in ["ProviderName", "FRN", "MaxAdDown", "MaxAdUp"]])
+    with_pick = s.withColumn("_pick", F.when(F.col("DBAName").isNotNull(), pick))
+    per_block = Window.partitionBy("TECH", "GEOID10")
+    with_picks = with_pick.withColumn("_picks", F.collect_set("_pick").over(per_block))
+    matched = with_picks.select("*", F.explode("_picks").alias("_p")).filter(
+        F.col("_p.ProviderName").isNotNull()
+        & F.col("MaxAdDown").eqNullSafe(F.col("_p.MaxAdDown")) & F.col("MaxAdUp").eqNullSafe(F.col("_p.MaxAdUp"))
+        & F.col("FRN").eqNullSafe(F.col("_p.FRN")))
+    return matched.select("GEOID10", F.col("_p.ProviderName").alias("ProviderName"), F.col("_p.DBAName").alias("DBAName"),
                           "FRN", "MaxAdDown", "MaxAdUp", "geometry", "TECH").distinct()
 
 
