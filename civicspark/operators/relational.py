@@ -33,7 +33,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
 
     Implemented as ``max(struct(order_col, other columns...))`` per key, a hash aggregate with
     map-side combining, so late revisions of a hot key never pile up in one sort buffer. When
-    rows tie on ``order_col`` the remaining columns break the tie deterministically.
+    rows tie on ``order_col`` the remaining columns, in order, break the tie: the greatest value
+    wins and NULL ranks lowest, so the result never depends on input order or partitioning.
     """
     others = [c for c in df.columns if c not in keys and c != order_col]
     packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c).alias(c) for c in others])

@@ -6,9 +6,19 @@ def _num(col: str) -> str:
 
 
 _NON_BLANK = "(continent IS NOT NULL AND rtrim(continent) <> '')"
-_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY updated_at DESC) AS rn
+
+
+def _latest(tie_break: list[str]) -> str:
+    """One row per (location, date): greatest updated_at, then the greatest tie-break columns, NULL lowest."""
+    order = ", ".join(["updated_at DESC"] + [f"{c} DESC NULLS LAST" for c in tie_break])
+    return f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY {order}) AS rn
               FROM epi_deaths) WHERE rn = 1)"""
 
+
+_LATEST = _latest(["iso_code", "continent", "population", "total_cases", "new_cases", "total_deaths", "new_deaths"])
+_LATEST_CASES = _latest(["new_cases"])
+_LATEST_MONTHLY = _latest(["continent", "new_cases", "new_deaths"])
+
 BROWSE_SERIES_SQL = "SELECT * FROM epi_deaths"
 
 COUNTRY_SERIES_SQL = """
@@ -107,7 +117,7 @@ WHERE (total_deaths IS NULL OR regexp_full_match(trim(total_deaths), '-?[0-9]*')
 WEEKLY_CASES_SQL = f"""
 SELECT location, date,
   sum(new_cases) OVER (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS new_cases_7d
-FROM {_LATEST}
+FROM {_LATEST_CASES}
 """
 
 VACCINATION_PROGRESS_LATEST_SQL = """
@@ -124,7 +134,7 @@ FROM val LEFT JOIN pop ON pop.location = val.location
 MONTHLY_CONTINENT_SUMMARY_SQL = f"""
 SELECT continent, CAST(date_trunc('month', date) AS DATE) AS month, sum(new_cases) AS new_cases,
   CAST(sum({_num('new_deaths')}) AS BIGINT) AS new_deaths, count(DISTINCT location) AS locations
-FROM {_LATEST} WHERE {_NON_BLANK} GROUP BY ALL
+FROM {_LATEST_MONTHLY} WHERE {_NON_BLANK} GROUP BY ALL
 """
 
 PEAK_WAVE_DATES_SQL = f"""
