@@ -23,6 +23,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, extra:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # small advisory sizes keep CPU-heavy stages (WKT parsing, grouped pandas steps) spread over
+        # all local cores instead of coalescing small shuffles into one task
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
