@@ -53,6 +53,12 @@ def test_results_do_not_depend_on_input_order_or_partitioning(spark, root, plan,
     assert _sorted_rows(plan(*inputs)) == _sorted_rows(plan(*shuffled))
 
 
+def _partitioned(spec: str) -> bool:
+    """The first item of a window spec is a partition key unless it is a sort key or the frame."""
+    first = spec.split(", ")[0]
+    return not (first.startswith("specifiedwindowframe") or " ASC " in first + " " or " DESC " in first + " ")
+
+
 PYTHON_FREE = ["coverage_report", "served_flags", "provider_counts", "unserved_locations", "coverage_by_county",
                "provider_reach", "percent_vaccinated", "weekly_cases", "clean_housing", "find_duplicates",
                "sales_by_city_year", "best_speed_per_block", "distinct_offers", "read_feature_layer", "trade_names_per_filer"]
@@ -65,20 +71,14 @@ def test_plans_stay_in_the_jvm_and_partition_their_windows(spark, root, name):
     plan = getattr(module, f"run_{name}")(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     windows = [line for line in plan.splitlines() if " Window [" in line or line.lstrip(" +-:*").startswith("Window [")]
-    # a window with a partition prints three lists (functions, partition keys, order); an unpartitioned
-    # one prints two, and an empty partition list would show as "[]"
-    import re
-
-    partitioned = re.compile(r"\], \[[^\[\]]+\], \[[^\[\]]*\]\s*$")
-    assert all(partitioned.search(line) for line in windows), windows
+    for line in windows:
+        assert all(_partitioned(spec) for spec in line.split("windowspecdefinition(")[1:]), line
 
 
 def test_window_check_rejects_an_unpartitioned_window(spark):
-    import re
-
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     plan = spark.range(5).withColumn("s", F.sum("id").over(Window.orderBy("id")))._jdf.queryExecution().executedPlan().toString()
     line = next(line for line in plan.splitlines() if "Window [" in line)
-    assert not re.search(r"\], \[[^\[\]]+\], \[[^\[\]]*\]\s*$", line)
+    assert not all(_partitioned(spec) for spec in line.split("windowspecdefinition(")[1:])
