@@ -15,14 +15,20 @@ executor only repeats the current round.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.session import Scratch
 
+# Functions of this module run on Python workers; ship them by value so workers need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest group, in vertices, solved inside one task.
 LOCAL_LIMIT = 200_000
 
