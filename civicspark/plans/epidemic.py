@@ -22,7 +22,7 @@ from civicspark.functions.text import (
 )
 from civicspark.operators.relational import latest_per_key, running_sum
 from civicspark.sources.sinks import (
-    create_staging_table, insert_by_position, replace_table, warehouse_root, write_quarantine,
+    create_staging_table, insert_by_position, replace_partitions, replace_table, warehouse_root, write_quarantine,
 )
 from civicspark.sources.tables import read_table
 
@@ -179,19 +179,24 @@ def upsert_latest(incoming: DataFrame, table: str, table_root: str | None = None
     """Merge ``incoming`` rows into curated table ``table`` keyed by (location, date).
 
     A stored row is replaced only by a row with a later ``updated_at``; equal timestamps keep the
-    stored row. The merged table is written as a new version and swapped in atomically, so a rerun
-    or restart on the same input leaves the table unchanged.
+    stored row. The curated table is partitioned by month: only the months present in ``incoming``
+    are read (partition pruning), merged and written as new versions, each switched in
+    atomically, so the cost of an upsert follows the months it touches. A rerun or restart on the
+    same input leaves the table unchanged.
     """
     spark = incoming.sparkSession
     cols = incoming.columns
     fresh = incoming.select(*cols, F.lit(0).alias("_stored"))
     if spark.catalog.tableExists(table):
-        fresh = fresh.unionByName(spark.table(table).select(*cols, F.lit(1).alias("_stored")))
+        touched = incoming.select(F.trunc("date", "month").alias("month")).distinct()
+        stored = spark.table(table).join(touched, "month", "left_semi")
+        fresh = fresh.unionByName(stored.select(*cols, F.lit(1).alias("_stored")))
     others = [c for c in cols if c not in SERIES_KEYS and c != "updated_at"]
     packed = F.struct(F.col("updated_at"), F.col("_stored"), *[F.col(c) for c in others])
     merged = fresh.groupBy(*SERIES_KEYS).agg(F.max(packed).alias("_m")) \
         .select(*SERIES_KEYS, "_m.updated_at", *[F.col(f"_m.{c}").alias(c) for c in others]).select(*cols)
-    return replace_table(merged, table, table_root)
+    replace_partitions(merged.withColumn("month", F.trunc("date", "month")), table, table_root, "month")
+    return spark.table(table).select(*cols)
 
 
 def load_epidemic_series(deaths: DataFrame) -> DataFrame:

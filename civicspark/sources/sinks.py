@@ -107,3 +107,40 @@ def insert_by_position(df: DataFrame, name: str) -> None:
         raise ValueError(f"{name} has {len(target)} columns, the rows have {len(df.columns)}")
     cast = df.select(*[df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target)])
     cast.write.insertInto(name)
+
+
+def _partition_dirs(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a ``column=value`` folder under ``path`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+
+def replace_partitions(df: DataFrame, name: str, root: str | None = None, column: str = "month") -> DataFrame:
+    """Store the partitions present in ``df`` as new versions of those partitions of table ``name``.
+
+    The rows are written completely to a new run folder, partitioned by ``column``; then each
+    partition of the table that ``df`` holds is pointed at its new folder (or added), one catalog
+    operation per partition. Partitions ``df`` does not hold are untouched, so an upsert costs the
+    size of the partitions it changes, not of the table. Each partition switches atomically. The
+    table is created when missing.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name) or column not in [c.name for c in spark.catalog.listColumns(name) if c.isPartition]:
+        return replace_table(df, name, root, partition_by=[column])
+    path = run_folder(root or warehouse_root(spark), name)
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    quoted = _quote(name)
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted}").collect()}
+    for value in _partition_dirs(spark, path, column):
+        spec = f"`{column}` = '{value}'"
+        location = os.path.join(path, f"{column}={value}")
+        if f"{column}={value}" in existing:
+            spark.sql(f"ALTER TABLE {quoted} PARTITION ({spec}) SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {quoted} ADD PARTITION ({spec}) LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {quoted}")
+    return spark.table(name)

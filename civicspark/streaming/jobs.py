@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.relational import running_sum
 from civicspark.plans.coverage import CLASSES, SPEED_UNTESTED_TIER, TIERS, flag_columns, in_class, meets
-from civicspark.plans.epidemic import SERIES_KEYS
+from civicspark.plans.epidemic import SERIES_KEYS, upsert_latest
 from civicspark.session import checkpoint_dir, unique_suffix
 from civicspark.sources.sinks import replace_table, warehouse_root
 from civicspark.sources.tables import SCHEMAS, read_table
@@ -91,7 +91,11 @@ def stream_epidemic_revisions(spark: SparkSession, root: str, table: str = "epid
                               checkpoint: str | None = None, table_root: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
     """Apply daily rows and late revisions as a stream; the curated table holds, per (location,
-    date), the row with the greatest ``updated_at``. Older revisions never replace newer ones."""
+    date), the row with the greatest ``updated_at``. Older revisions never replace newer ones.
+
+    The state store keeps the latest row per key; each batch emits only the keys it changed, which
+    are upserted into the month-partitioned curated table (only touched months are rewritten).
+    """
     raw = read_stream(spark, root, "epi_deaths", files_per_batch)
     cols = raw.columns
     others = [c for c in cols if c not in SERIES_KEYS and c != "updated_at"]
@@ -100,9 +104,9 @@ def stream_epidemic_revisions(spark: SparkSession, root: str, table: str = "epid
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SERIES_KEYS, "_m.updated_at", *[F.col(f"_m.{c}").alias(c) for c in others]).select(*cols)
-        replace_table(rows, table, out_root)
+        upsert_latest(rows, table, out_root)
 
-    _run(latest, publish, _checkpoint(spark, checkpoint, "epidemic-revisions"), "complete", table)
+    _run(latest, publish, _checkpoint(spark, checkpoint, "epidemic-revisions"), "update", table)
     return spark.table(table).select(*cols)
 
 

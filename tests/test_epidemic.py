@@ -89,3 +89,23 @@ def test_global_totals_one_row_on_empty(spark):
     empty = _deaths(spark, [])
     rows = epidemic.global_totals(empty).collect()
     assert len(rows) == 1 and rows[0].totalcases is None and rows[0].death_percentage is None
+
+
+def _location(spark, table, month):
+    rows = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION (month = '{month}')").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def test_upsert_rewrites_only_touched_months(spark, scratch):
+    import datetime as dt
+
+    jan, feb = dt.date(2021, 1, 5), dt.date(2021, 2, 5)
+    t1, t2 = dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 2)
+    first = _deaths(spark, [("X", "Asia", "X", jan, 10, 5.0, 1.0, "1", "1", t1), ("X", "Asia", "X", feb, 10, 6.0, 1.0, "1", "1", t1)])
+    epidemic.upsert_latest(first, "curated_months", scratch)
+    before = {m: _location(spark, "curated_months", m) for m in ("2021-01-01", "2021-02-01")}
+    later = _deaths(spark, [("X", "Asia", "X", jan, 10, 7.0, 2.0, "2", "1", t2)])
+    out = {r.date: r.total_cases for r in epidemic.upsert_latest(later, "curated_months", scratch).collect()}
+    assert out == {jan: 7.0, feb: 6.0}
+    after = {m: _location(spark, "curated_months", m) for m in ("2021-01-01", "2021-02-01")}
+    assert after["2021-02-01"] == before["2021-02-01"] and after["2021-01-01"] != before["2021-01-01"]
