@@ -11,7 +11,7 @@ from civicspark.operators.relational import running_sum
 from civicspark.plans.coverage import CLASSES, SPEED_UNTESTED_TIER, TIERS, flag_columns, in_class, meets
 from civicspark.plans.epidemic import SERIES_KEYS, upsert_latest
 from civicspark.session import checkpoint_dir, unique_suffix
-from civicspark.sources.sinks import replace_partitions, warehouse_root
+from civicspark.sources.sinks import replace_table, warehouse_root
 from civicspark.sources.tables import SCHEMAS, read_table
 
 
@@ -53,65 +53,41 @@ def served_flag_state(offers: DataFrame, tiers=TIERS, classes=CLASSES) -> DataFr
     return offers.groupBy("bsl_id").agg(*aggs)
 
 
-def _bucket(col: str, buckets: int):
-    """A stable hash bucket of a key: curated stream tables are partitioned by it."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def stream_served_flags(spark: SparkSession, root: str, table: str = "served_flags_current", checkpoint: str | None = None,
-                        table_root: str | None = None, files_per_batch: int | None = None, buckets: int = 64) -> DataFrame:
+                        table_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Consume the offers stream, keep the per-location flag table current, and return the flags of
     every known location (NULL flags where no offer has arrived).
 
-    Each batch emits only the locations whose flags changed; they are merged (flags only turn
-    from NULL to 'Yes') into the hash buckets of the curated table they fall in, and only those
-    buckets are rewritten.
-    """
+    Offers arrive for locations all over the table, so a batch touches nearly every part of it;
+    each batch therefore republishes the whole flag state (complete mode) in one atomic swap,
+    which is cheaper than reading and merging the stored table."""
     state = served_flag_state(read_stream(spark, root, "bsl_offers", files_per_batch))
     out_root = table_root or warehouse_root(spark)
-    flags = flag_columns()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.withColumn("bucket", _bucket("bsl_id", buckets))
-        if session.catalog.tableExists(table):
-            stored = session.table(table).join(rows.select("bucket").distinct(), "bucket", "left_semi")
-            rows = rows.unionByName(stored.select(*rows.columns)).groupBy("bsl_id", "bucket") \
-                .agg(*[F.max(c).alias(c) for c in flags]).select(*rows.columns)
-        replace_partitions(rows, table, out_root, "bucket")
-
-    _run(state, publish, _checkpoint(spark, checkpoint, "served-flags"), "update", table)
+        replace_table(batch, table, out_root)
+
+    _run(state, publish, _checkpoint(spark, checkpoint, "served-flags"), "complete", table)
     locations = read_table(spark, root, "bsl_locations").select("bsl_id")
     if not spark.catalog.tableExists(table):
-        return locations.select("bsl_id", *[F.lit(None).cast("string").alias(c) for c in flags])
-    return locations.join(spark.table(table).select("bsl_id", *flags), "bsl_id", "left").select("bsl_id", *flags)
+        return locations.select("bsl_id", *[F.lit(None).cast("string").alias(c) for c in flag_columns()])
+    return locations.join(spark.table(table), "bsl_id", "left").select("bsl_id", *flag_columns())
 
 
 def stream_rolling_vaccinations(spark: SparkSession, root: str, table: str = "rolling_vaccinations_current",
                                 checkpoint: str | None = None, table_root: str | None = None,
-                                files_per_batch: int | None = None, buckets: int = 64) -> DataFrame:
-    """Daily vaccinations per (location, date) kept in streaming state; each batch emits the days
-    it changed. The locations they belong to have their series recomputed within their hash bucket
-    (a late row for an early date updates every later running total), and only those buckets of
-    the curated table are rewritten."""
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Daily vaccinations per (location, date) kept in streaming state; each batch republishes the
+    daily table with running totals, so a late row for an early date updates every later total."""
     daily = read_stream(spark, root, "epi_vaccinations", files_per_batch).groupBy("location", "date") \
         .agg(F.sum("new_vaccinations").alias("daily_vaccinations"))
     out_root = table_root or warehouse_root(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.withColumn("bucket", _bucket("location", buckets))
-        if session.catalog.tableExists(table):
-            stored = session.table(table).join(rows.select("bucket").distinct(), "bucket", "left_semi")
-            both = rows.withColumn("_new", F.lit(1)).unionByName(
-                stored.select("location", "date", "daily_vaccinations", "bucket", F.lit(0).alias("_new")))
-            rows = both.groupBy("location", "date", "bucket").agg(
-                F.max(F.struct("_new", "daily_vaccinations")).daily_vaccinations.alias("daily_vaccinations"))
-        totals = rows.withColumn("running_vaccinations", running_sum("daily_vaccinations", ["location"], "date"))
-        replace_partitions(totals.select("location", "date", "daily_vaccinations", "running_vaccinations", "bucket"),
-                           table, out_root, "bucket")
-
-    _run(daily, publish, _checkpoint(spark, checkpoint, "rolling-vaccinations"), "update", table)
+        totals = batch.withColumn("running_vaccinations", running_sum("daily_vaccinations", ["location"], "date"))
+        replace_table(totals, table, out_root)
+
+    _run(daily, publish, _checkpoint(spark, checkpoint, "rolling-vaccinations"), "complete", table)
     return spark.table(table).select("location", "date", "daily_vaccinations", "running_vaccinations")
 
 
