@@ -79,3 +79,13 @@ def test_quantiles_within_rank_error(spark, root, duck):
         for q, v in ((0.25, r.p25_price), (0.5, r.p50_price), (0.75, r.p75_price)):
             assert v in vals
             assert sum(1 for x in vals if x < v) <= (q + 0.01) * n and sum(1 for x in vals if x <= v) >= (q - 0.01) * n
+
+
+def test_recoding_and_midnight_dates_are_idempotent(spark, root):
+    raw = housing._sales(spark, root)
+    for step in (housing.normalize_yes_no, housing.standardize_date):
+        once = step(raw)
+        twice = step(once)
+        assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    values = {r.SoldAsVacant for r in housing.normalize_yes_no(raw).select("SoldAsVacant").distinct().collect()}
+    assert not values & {"Y", "N", "y", "n"}
