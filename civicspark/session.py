@@ -84,7 +84,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
-        self.base = os.path.join(checkpoint_dir(spark).replace("file:", ""), f"{label}-{unique_suffix()}")
+        self.base = os.path.join(checkpoint_dir(spark), f"{label}-{unique_suffix()}")
         self.paths: list[str] = []
         self.steps = 0
 
