@@ -9,6 +9,7 @@ whose weight changed; all others keep their place.
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,33 +41,29 @@ def with_new_region(tree: Sequence[Shard], shard: int, weight: float = 1.0) -> l
     return [*tree, Shard(1 + max((s.region for s in tree), default=-1), 1 + max((s.rack for s in tree), default=-1), shard, weight)]
 
 
-def _descend(key: Column, shards: Sequence[Shard], levels: Sequence[str]) -> Column:
-    """The shard a key falls on among ``shards``, all of which lie in one subtree."""
-    if not levels:
-        return F.lit(shards[0].shard)
-    level = levels[0]
-    ordered = sorted(shards, key=lambda s: getattr(s, level))
-    children = {name: list(group) for name, group in itertools.groupby(ordered, lambda s: getattr(s, level))}
-    children = {name: group for name, group in children.items() if sum(s.weight for s in group) > 0}
-    if len(children) == 1:
-        return _descend(key, next(iter(children.values())), levels[1:])
-    draws = []
-    for name, group in children.items():
-        hashed = F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(name)), 11)  # 53 bits, exact as a double
-        share = (hashed.cast("double") + 0.5) / float(1 << 53)
-        draws.append(F.struct((-F.log(share) / sum(s.weight for s in group)).alias("draw"), F.lit(name).alias("child")))
-    best = F.array_min(F.array(*draws))["child"]
-    place = F.lit(None).cast("int")
-    for name, group in children.items():
-        place = F.when(best == name, _descend(key, group, levels[1:])).otherwise(place)
-    return place
-
-
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The shard of a key, by its value and the tree alone. A null key has a place like any other."""
-    if not any(s.weight > 0 for s in tree):
+    weights: dict[str, dict[str, float]] = defaultdict(lambda: defaultdict(float))  # of each node's children
+    shards = {}
+    for s in tree:
+        if s.weight > 0:
+            region, rack, shard = f"{s.region}", f"{s.region}/{s.rack}", f"{s.region}/{s.rack}/{s.shard}"
+            for parent, child in (("", region), (region, rack), (rack, shard)):
+                weights[parent][child] += s.weight
+            shards[shard] = s.shard
+    if not shards:
         raise ValueError("the tree has no shard with a positive weight")
-    return _descend(key, tree, ("region", "rack", "shard"))
+    children = F.create_map(*itertools.chain.from_iterable(
+        (F.lit(parent), F.array(*[F.struct(F.lit(c).alias("name"), F.lit(w).alias("weight")) for c, w in sorted(own.items())])) for parent, own in weights.items()))
+
+    def draw(child: Column) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(key, child["name"]), 11)  # 53 bits, exact as a double
+        return F.struct((-F.log((hashed.cast("double") + 0.5) / float(1 << 53)) / child["weight"]).alias("draw"), child["name"].alias("name"))
+
+    node = F.lit("")
+    for _ in ("region", "rack", "shard"):
+        node = F.array_min(F.transform(F.element_at(children, node), draw))["name"]
+    return F.element_at(F.create_map(*itertools.chain.from_iterable((F.lit(n), F.lit(s)) for n, s in shards.items())), node)
 
 
 def place_documents(docs: DataFrame, tree: Sequence[Shard], grown: Sequence[Shard]) -> DataFrame:
