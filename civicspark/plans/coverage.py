@@ -58,7 +58,7 @@ def per_location_aggregates(offers: DataFrame, tiers=TIERS, classes=CLASSES) ->
     for tier, down, up in tiers:
         speed_ok = F.lit(True) if tier == SPEED_UNTESTED_TIER else meets(down, up)
         for cls, techs in classes:
-            aggs.append(F.max(F.when(in_class(techs) & speed_ok, F.lit("Yes"))).alias(f"Served{cls}{tier}"))
+            aggs.append(F.when(F.max(in_class(techs) & speed_ok), F.lit("Yes")).alias(f"Served{cls}{tier}"))
     for cls, techs in classes:
         if techs is None:
             continue
@@ -210,17 +210,28 @@ def filing_coverage_by_location(locations: DataFrame, filings: DataFrame, down:
                          "best_filed_down")
 
 
-def filing_offer_mismatch(locations: DataFrame, offers: DataFrame, filings: DataFrame,
-                          down: float = 25, up: float = 3) -> DataFrame:
-    """Locations where block filings and location offers disagree on service at the tier."""
+def _filed_and_offered(locations: DataFrame, offers: DataFrame, filings: DataFrame, down: float, up: float) -> DataFrame:
+    """Per location whether its block is filed, and the location offered, service at the tier."""
     filed = filings.filter(F.col("TechCode").isin(*BROADBAND_TECH_CODES) & _filing_meets(down, up)) \
         .select(F.col("GEOID10").alias("block_geoid")).distinct().withColumn("_filed", F.lit(True))
     offered = offers.filter(meets(down, up)).select("bsl_id").distinct().withColumn("_offered", F.lit(True))
-    joined = locations.select("bsl_id", "block_geoid").join(filed, "block_geoid", "left").join(offered, "bsl_id", "left")
-    out = joined.select("bsl_id", "block_geoid",
-                        F.coalesce(F.col("_filed"), F.lit(False)).alias("filed"),
-                        F.coalesce(F.col("_offered"), F.lit(False)).alias("offered"))
-    return out.filter(F.col("filed") != F.col("offered"))
+    joined = locations.select("bsl_id", "block_geoid", "county_geoid").join(filed, "block_geoid", "left").join(offered, "bsl_id", "left")
+    return joined.select("bsl_id", "block_geoid", "county_geoid",
+                         F.coalesce(F.col("_filed"), F.lit(False)).alias("filed"),
+                         F.coalesce(F.col("_offered"), F.lit(False)).alias("offered"))
+
+
+def filing_offer_mismatch(locations: DataFrame, offers: DataFrame, filings: DataFrame,
+                          down: float = 25, up: float = 3) -> DataFrame:
+    """Locations where block filings and location offers disagree on service at the tier."""
+    return _filed_and_offered(locations, offers, filings, down, up).filter(F.col("filed") != F.col("offered")).drop("county_geoid")
+
+
+def county_served_gap(locations: DataFrame, offers: DataFrame, filings: DataFrame, down: float = 25, up: float = 3) -> DataFrame:
+    """Per county: locations, those filed as served at the tier but not offered it, and their share."""
+    gap = F.count_if(F.col("filed") & ~F.col("offered"))
+    return _filed_and_offered(locations, offers, filings, down, up).groupBy("county_geoid").agg(
+        F.count(F.lit(1)).alias("locations"), gap.alias("gap_locations"), (gap / F.count(F.lit(1))).alias("gap_share"))
 
 
 # ---- jobs over the raw tables -------------------------------------------------------------
@@ -251,6 +262,10 @@ def run_unserved_locations(spark: SparkSession, root: str) -> DataFrame:
     return unserved_locations(*_inputs(spark, root))
 
 
+def run_county_served_gap(spark: SparkSession, root: str) -> DataFrame:
+    return county_served_gap(*_inputs(spark, root), read_table(spark, root, "block_filings"))
+
+
 def run_coverage_by_county(spark: SparkSession, root: str) -> DataFrame:
     return coverage_by_county(*_inputs(spark, root))
 

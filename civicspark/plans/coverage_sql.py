@@ -142,6 +142,17 @@ SELECT l.bsl_id, l.block_geoid,
 FROM bsl_locations l
 """
 
+COUNTY_SERVED_GAP_SQL = """
+SELECT county_geoid, count(*) AS locations, count(*) FILTER (WHERE filed AND NOT offered) AS gap_locations,
+       count(*) FILTER (WHERE filed AND NOT offered) / count(*)::DOUBLE AS gap_share
+FROM (SELECT county_geoid,
+             EXISTS (SELECT 1 FROM block_filings f WHERE f.GEOID10 = l.block_geoid AND f.MaxAdDown >= 25 AND f.MaxAdUp >= 3
+                     AND f.TechCode IN (10, 11, 12, 20, 30, 40, 41, 42, 43, 50, 70)) AS filed,
+             EXISTS (SELECT 1 FROM bsl_offers o WHERE o.bsl_id = l.bsl_id AND o.mxadactdwn >= 25 AND o.mxadactup >= 3) AS offered
+      FROM bsl_locations l)
+GROUP BY county_geoid
+"""
+
 FILING_OFFER_MISMATCH_SQL = f"""
 WITH t AS (
   SELECT l.bsl_id, l.block_geoid,

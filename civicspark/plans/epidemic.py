@@ -227,6 +227,13 @@ def weekly_cases(deaths: DataFrame) -> DataFrame:
     return latest.select("location", "date", trailing_sum("new_cases").alias("new_cases_7d"))
 
 
+def vaccination_rate_7d(vaccinations: DataFrame, days: int = 7) -> DataFrame:
+    """Trailing mean of each location's daily vaccinations; repeated days count once, days without a value not at all."""
+    daily = vaccinations.groupBy("location", "date").agg(F.max("new_vaccinations").alias("_value"))
+    span = Window.partitionBy("location").orderBy(_day_number("date")).rangeBetween(-(days - 1), 0)
+    return daily.select("location", "date", F.avg("_value").over(span).alias("new_vaccinations_7d"))
+
+
 def vaccination_progress_latest(vaccinations: DataFrame, deaths: DataFrame) -> DataFrame:
     """Per location: last date with a fully-vaccinated count, that count, population and share."""
     last = vaccinations.filter(F.col("people_fully_vaccinated").isNotNull()).groupBy("location").agg(
@@ -341,6 +348,10 @@ def run_weekly_cases(spark: SparkSession, root: str) -> DataFrame:
     return weekly_cases(_deaths(spark, root))
 
 
+def run_vaccination_rate_7d(spark: SparkSession, root: str) -> DataFrame:
+    return vaccination_rate_7d(read_table(spark, root, "epi_vaccinations"))
+
+
 def run_vaccination_progress_latest(spark: SparkSession, root: str) -> DataFrame:
     deaths, vaccinations = _both(spark, root)
     return vaccination_progress_latest(vaccinations, deaths)

@@ -114,6 +114,13 @@ WHERE (total_deaths IS NULL OR regexp_full_match(trim(total_deaths), '-?[0-9]*')
   AND (new_deaths IS NULL OR regexp_full_match(trim(new_deaths), '-?[0-9]*'))
 """
 
+VACCINATION_RATE_7D_SQL = """
+WITH daily AS (SELECT location, date, max(new_vaccinations) AS v FROM epi_vaccinations GROUP BY location, date)
+SELECT a.location, a.date, avg(b.v) AS new_vaccinations_7d
+FROM daily a JOIN daily b ON a.location = b.location AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.location, a.date
+"""
+
 WEEKLY_CASES_SQL = f"""
 SELECT location, date,
   sum(new_cases) OVER (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS new_cases_7d

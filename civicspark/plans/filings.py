@@ -12,13 +12,15 @@ providers on the driver.
 
 from __future__ import annotations
 
+import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.functions.geometry import is_valid_wkt, parse_wkt, shape_area, shape_bounds, shape_points, shape_rings
 from civicspark.functions.text import dataset_name, layer_name, sanitize_name
-from civicspark.operators.dissolve import components, dissolve
+from civicspark.functions.geometry import parse_wkt
+from civicspark.operators.dissolve import SCALE_DIGITS, components, dissolve, ring_edges
 from civicspark.sources.sinks import replace_table, write_quarantine
 from civicspark.sources.tables import SCHEMAS, conform, read_table
 from civicspark.session import table_path
@@ -123,6 +125,59 @@ def footprint_components(filings: DataFrame) -> DataFrame:
     return components(kept_offers(filings), FOOTPRINT_KEYS, "GEOID10")
 
 
+def _holds_point(edges: Column, x: Column, y: Column) -> Column:
+    """Whether a polygon, as all edges of its rings, contains a snapped point; its border belongs to it."""
+    wide = lambda c: c.cast("decimal(18,0)")
+
+    def turn(e: Column) -> Column:
+        return wide(e["x2"] - e["x1"]) * wide(y - e["y1"]) - wide(x - e["x1"]) * wide(e["y2"] - e["y1"])
+
+    on_border = F.exists(edges, lambda e: (turn(e) == 0) & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+                         & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+    passed = F.filter(edges, lambda e: ((e["y1"] > y) != (e["y2"] > y)) & ((turn(e) > 0) == (e["y2"] > e["y1"])))
+    return on_border | (F.size(passed) % 2 == 1)
+
+
+def location_footprints(locations: DataFrame, filings: DataFrame, cell: float = 0.005) -> DataFrame:
+    """Every pair of a location and a footprint that contains it, by position alone.
+
+    A footprint is the union of its blocks, so it contains the points that its blocks contain. Locations meet
+    only blocks whose bounds share their cell of a grid, ``cell`` degrees wide; blocks then lead to footprints.
+    """
+    unit = 10 ** SCALE_DIGITS
+    width = int(cell * unit)
+    offers = kept_offers(filings)
+    shapes = offers.select("geometry").distinct().select("geometry", F.explode(parse_wkt("geometry")).alias("_p")) \
+        .select("geometry", F.flatten(F.transform("_p", lambda r, i: ring_edges(r, i == 0))).alias("edges"))
+    place = lambda c: F.floor(c / F.lit(width)).cast("long")
+    bound = lambda pick, axis: place(pick(F.transform("edges", lambda e: e[axis])))
+    shapes = shapes.filter(F.size("edges") > 0) \
+        .withColumn("cx", F.explode(F.sequence(bound(F.array_min, "x1"), bound(F.array_max, "x1")))) \
+        .withColumn("cy", F.explode(F.sequence(bound(F.array_min, "y1"), bound(F.array_max, "y1"))))
+    snap = lambda c: F.round(F.col(c) * float(unit)).cast("long")
+    points = locations.select("bsl_id", snap("longitude").alias("px"), snap("latitude").alias("py")) \
+        .withColumn("cx", place(F.col("px"))).withColumn("cy", place(F.col("py")))
+    inside = points.join(shapes, ["cx", "cy"]).filter(_holds_point(F.col("edges"), F.col("px"), F.col("py"))).select("bsl_id", "geometry")
+    return inside.join(offers.select("geometry", *FOOTPRINT_KEYS).distinct(), "geometry") \
+        .select("bsl_id", "TECH", *[F.col(source).alias(field) for field, source in TEMPLATE_FIELDS.items()]).distinct()
+
+
+def footprint_changes(snapshots: DataFrame, earlier: datetime.date | None = None, later: datetime.date | None = None) -> DataFrame:
+    """Per technology and trade name: blocks filed on two dates, gained and lost between them.
+
+    The dates default to the two latest of the table; with a single date there are no rows.
+    """
+    if earlier is None or later is None:
+        latest = [r.FilingDate for r in snapshots.select("FilingDate").distinct().orderBy(F.desc("FilingDate")).limit(2).collect()]
+        later, earlier = (latest[0], latest[1]) if len(latest) == 2 else (None, None)
+    counted = classify_tech(snapshots).filter(F.col("DBAName").isNotNull() & F.col("FilingDate").isin(earlier, later))
+    on = lambda date: F.max(F.col("FilingDate") == F.lit(date))
+    blocks = counted.groupBy("TECH", "DBAName", "GEOID10").agg(on(earlier).alias("_before"), on(later).alias("_after"))
+    return blocks.groupBy("TECH", "DBAName").agg(
+        F.count_if("_before").alias("blocks_before"), F.count_if("_after").alias("blocks_after"),
+        F.count_if(~F.col("_before")).alias("gained"), F.count_if(~F.col("_after")).alias("lost"))
+
+
 def default_template(spark: SparkSession, srid: int = DEFAULT_SRID) -> DataFrame:
     """A rowless platform layer: the five target fields, a notes field and a labelled geometry."""
     schema = T.StructType([
@@ -280,6 +335,14 @@ def run_provider_footprints(spark: SparkSession, root: str) -> DataFrame:
     return provider_footprints(_filings(spark, root))
 
 
+def run_location_footprints(spark: SparkSession, root: str) -> DataFrame:
+    return location_footprints(read_table(spark, root, "bsl_locations"), _filings(spark, root))
+
+
+def run_footprint_changes(spark: SparkSession, root: str) -> DataFrame:
+    return footprint_changes(read_table(spark, root, "filing_snapshots"))
+
+
 def run_footprint_components(spark: SparkSession, root: str) -> DataFrame:
     return footprint_components(_filings(spark, root))
 
@@ -291,8 +354,8 @@ def run_conform_footprints(spark: SparkSession, root: str, template: DataFrame |
 def run_process_filings(spark: SparkSession, root: str, state: str = "AR", date: str = "12.2020",
                         out_root: str | None = None, publish_to: str | None = None,
                         template: DataFrame | None = None) -> DataFrame:
-    layer = read_feature_layer(spark, table_path(root, "block_filings")).drop("shape")
-    return process_filings(layer, template or default_template(spark), state, date, out_root, publish_to)
+    # unreadable polygons stay in, so that dissolving fails with the name of their group
+    return process_filings(_filings(spark, root), template or default_template(spark), state, date, out_root, publish_to)
 
 
 def run_read_feature_layer(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:

@@ -40,6 +40,22 @@ SELECT GEOID10, TECH, count(DISTINCT DBAName) AS trade_names, count(DISTINCT FRN
 FROM {_CLASSIFIED} GROUP BY GEOID10, TECH
 """
 
+FOOTPRINT_CHANGES_SQL = """
+WITH dates AS (SELECT DISTINCT FilingDate AS d FROM filing_snapshots ORDER BY d DESC LIMIT 2),
+filed AS (
+    SELECT DISTINCT FilingDate AS d, DBAName, GEOID10,
+           CASE WHEN TechCode IN (10, 11, 12, 20, 30) THEN 'DSL' WHEN TechCode BETWEEN 40 AND 43 THEN 'Cable'
+                WHEN TechCode = 50 THEN 'Fiber' WHEN TechCode = 70 THEN 'Fixed Wireless' END AS TECH
+    FROM filing_snapshots WHERE DBAName IS NOT NULL),
+old AS (SELECT * FROM filed WHERE d = (SELECT min(d) FROM dates) AND (SELECT count(*) FROM dates) = 2),
+new AS (SELECT * FROM filed WHERE d = (SELECT max(d) FROM dates) AND (SELECT count(*) FROM dates) = 2)
+SELECT coalesce(old.TECH, new.TECH) AS TECH, coalesce(old.DBAName, new.DBAName) AS DBAName, count(old.GEOID10) AS blocks_before,
+       count(new.GEOID10) AS blocks_after, count(*) FILTER (WHERE old.GEOID10 IS NULL) AS gained, count(*) FILTER (WHERE new.GEOID10 IS NULL) AS lost
+FROM old FULL JOIN new ON old.TECH = new.TECH AND old.DBAName = new.DBAName AND old.GEOID10 = new.GEOID10
+WHERE coalesce(old.TECH, new.TECH) IS NOT NULL
+GROUP BY ALL
+"""
+
 FOOTPRINT_LOCATIONS_SQL = f"""
 WITH f AS (SELECT DISTINCT TECH, DBAName, GEOID10 FROM {_CLASSIFIED} WHERE DBAName IS NOT NULL)
 SELECT f.TECH, f.DBAName, count(DISTINCT f.GEOID10) AS blocks, count(l.bsl_id) AS locations,

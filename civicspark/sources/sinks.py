@@ -23,8 +23,7 @@ def _quote(name: str) -> str:
 
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse folder, where tables without an explicit root are stored."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    return root[len("file:"):] if root.startswith("file:") else root
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def run_folder(root: str, name: str) -> str:
@@ -35,16 +34,32 @@ def run_folder(root: str, name: str) -> str:
 
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
-    """Register ``name`` as an external table over ``path``, replacing an earlier registration."""
-    quoted = _quote(name)
-    if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        same_layout = [f.name for f in current] == [f.name for f in schema] and not partition_by
-        if same_layout:
-            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {quoted}")
+    """Register ``name`` as an external table over ``path``, replacing an earlier registration.
+
+    An unpartitioned table of the same columns and types is moved in one catalog operation. Any other replacement is
+    first registered completely under a private name and then takes the old one's place; the old registration is
+    removed last. A managed table is never replaced, as dropping it would delete its files.
+    """
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; replacing it would delete its data")
+        layout = lambda fields: [(f.name, f.dataType) for f in fields]
+        if layout(spark.table(name).schema) == layout(schema) and not partition_by and not any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {_quote(name)}")
             return
-        spark.sql(f"DROP TABLE {quoted}")
+    fresh = f"{name}_{unique_suffix()}" if exists else name
+    _register(spark, fresh, path, schema, fmt, partition_by)
+    if exists:
+        old = f"{name}_{unique_suffix()}"
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(old)}")
+        spark.sql(f"ALTER TABLE {_quote(fresh)} RENAME TO {_quote(name)}")
+        spark.sql(f"DROP TABLE {_quote(old)}")  # external: its files stay
+
+
+def _register(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str, partition_by: list[str] | None) -> None:
+    quoted = _quote(name)
     try:
         # schema and partition columns are read from the written files, keeping column metadata
         spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{path}'")

@@ -39,6 +39,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("HoldingCompanyName", _S), ("StateAbbr", _S), ("GEOID10", _S), ("TechCode", _I),
         ("Consumer", _I), ("MaxAdDown", _D), ("MaxAdUp", _D), ("Business", _I), ("geometry", _S),
     ),
+    # block filings at several filing dates
+    "filing_snapshots": _schema(
+        ("LogRecNo", _L), ("FilingDate", T.DateType()), ("Provider_Id", _S), ("FRN", _S), ("ProviderName", _S), ("DBAName", _S),
+        ("HoldingCompanyName", _S), ("StateAbbr", _S), ("GEOID10", _S), ("TechCode", _I),
+        ("Consumer", _I), ("MaxAdDown", _D), ("MaxAdUp", _D), ("Business", _I), ("geometry", _S),
+    ),
     # daily epidemic counts per location; death counts arrive as text
     "epi_deaths": _schema(
         ("iso_code", _S), ("continent", _S), ("location", _S), ("date", T.DateType()),

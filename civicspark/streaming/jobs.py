@@ -29,7 +29,7 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
 
 
 def _checkpoint(spark: SparkSession, checkpoint: str | None, label: str) -> str:
-    return checkpoint or os.path.join(checkpoint_dir(spark).replace("file:", ""), f"{label}-{unique_suffix()}")
+    return checkpoint or os.path.join(checkpoint_dir(spark), f"{label}-{unique_suffix()}")
 
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str, table: str) -> None:

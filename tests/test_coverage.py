@@ -18,6 +18,7 @@ CASES = [
     ("validate_offers", coverage.run_validate_offers, coverage_sql.VALIDATE_OFFERS_SQL),
     ("filing_coverage_by_location", coverage.run_filing_coverage_by_location, coverage_sql.FILING_COVERAGE_BY_LOCATION_SQL),
     ("filing_offer_mismatch", coverage.run_filing_offer_mismatch, coverage_sql.FILING_OFFER_MISMATCH_SQL),
+    ("county_served_gap", coverage.run_county_served_gap, coverage_sql.COUNTY_SERVED_GAP_SQL),
 ]
 
 

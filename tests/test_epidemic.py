@@ -20,6 +20,7 @@ CASES = [
     ("vaccination_view", epidemic.run_vaccination_view, epidemic_sql.VACCINATION_VIEW_SQL),
     ("latest_epidemic_revisions", epidemic.run_latest_epidemic_revisions, epidemic_sql.LATEST_EPIDEMIC_REVISIONS_SQL),
     ("load_epidemic_series", epidemic.run_load_epidemic_series, epidemic_sql.LOAD_EPIDEMIC_SERIES_SQL),
+    ("vaccination_rate_7d", epidemic.run_vaccination_rate_7d, epidemic_sql.VACCINATION_RATE_7D_SQL),
     ("weekly_cases", epidemic.run_weekly_cases, epidemic_sql.WEEKLY_CASES_SQL),
     ("vaccination_progress_latest", epidemic.run_vaccination_progress_latest, epidemic_sql.VACCINATION_PROGRESS_LATEST_SQL),
     ("monthly_continent_summary", epidemic.run_monthly_continent_summary, epidemic_sql.MONTHLY_CONTINENT_SUMMARY_SQL),

@@ -16,6 +16,7 @@ CASES = [
     ("sanitize_name", filings.run_sanitize_name, filings_sql.SANITIZE_NAME_SQL),
     ("block_competition", filings.run_block_competition, filings_sql.BLOCK_COMPETITION_SQL),
     ("footprint_locations", filings.run_footprint_locations, filings_sql.FOOTPRINT_LOCATIONS_SQL),
+    ("footprint_changes", filings.run_footprint_changes, filings_sql.FOOTPRINT_CHANGES_SQL),
     ("layer_name_clashes", filings.run_layer_name_clashes, filings_sql.LAYER_NAME_CLASHES_SQL),
     ("trade_names_per_filer", filings.run_trade_names_per_filer, filings_sql.TRADE_NAMES_PER_FILER_SQL),
 ]
