@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # A word with the white space before it, or white space at the end of the text.
 PIECE = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+\Z")
+# Characters that end a word and are then a token run of their own. The apostrophe isn't: it starts contractions.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 WORDS_HELD = 600_000
 
 
@@ -35,8 +38,8 @@ class WordEncoder:
     """Encodes texts with a BPE tokenizer file, exactly as encoding each whole text would.
 
     The tokenizers handled split texts at white space before merging, so the ids of a text are the ids
-    of its words in a row. Words are remembered, and plain ones (letters up to U+00FF only) go straight to
-    the merging step. Texts with unusual white space are encoded whole. Ids of special tokens are never
+    of its words in a row. Words are remembered, and plain ones (letters up to U+00FF, then punctuation) go
+    straight to the merging step. Texts with unusual white space are encoded whole. Ids of special tokens are never
     produced from text that looks like them.
     """
 
@@ -51,24 +54,38 @@ class WordEncoder:
         self.letters = {chr(b): c for b, c in byte_letters().items()}
         self.table = str.maketrans(self.letters)
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.width.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
+        self.tails = {"": b""}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
 
+    def _merge(self, letters: str) -> bytes:
+        """Ids of a single run of characters, which the tokenizer wouldn't split."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.table)
+        elif letters[0] == " ":
+            letters = self.letters[" "] + letters[1:]
+        return array(self.code, [token.id for token in self.model.tokenize(letters)]).tobytes()
+
     def _learn(self, words: list[str]) -> None:
         rest = []
         for word in words:
             bare = word[1:] if word[0] == " " else word
-            if bare.isalpha() and max(bare) <= "ÿ":
-                text = bare.lower() if self.drops_space else word
-                self.known[word] = np.array([t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(self.table))], self.width).tobytes()
+            letters = bare.rstrip(PUNCTUATION)
+            if letters.isalpha() and (letters.isascii() or max(letters) <= "ÿ"):
+                tail = bare[len(letters):]
+                if tail and tail not in self.tails:
+                    self.tails[tail] = self._merge(tail)
+                letters = letters.lower() if self.drops_space else word[:len(word) - len(tail)]
+                self.known[word] = self._merge(letters) + self.tails[tail]
             else:
                 rest.append(word)
         for at in range(0, len(rest), 1000):
             part = rest[at:at + 1000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.width).tobytes()
+                self.known[word] = array(self.code, found.ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of one text in the vocabulary's smallest width."""
