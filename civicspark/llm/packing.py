@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.ranks import number_within
-from civicspark.llm.tokens import WordEncoder
+from civicspark.llm.tokens import word_encoder
 from civicspark.session import Scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,7 +92,7 @@ def plan_best_fit(pieces: dict[int, int], capacity: int) -> np.ndarray:
 
 def _cut(path: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rows = WordEncoder(path), []
+        encoder, rows = word_encoder(path), []
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.files import open_file, write_file
-from civicspark.llm.tokens import WordEncoder
+from civicspark.llm.tokens import word_encoder
 from civicspark.session import Scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,7 +75,7 @@ def read_at(folder: str, part: str, records: list[int]) -> list[bytes]:
 
 def _write(folder: str, path: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, positions, at, tokens = WordEncoder(path), [], 0, 0
+        encoder, positions, at, tokens = word_encoder(path), [], 0, 0
 
         def framed():
             nonlocal at, tokens

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.llm.text import text_bytes
-from civicspark.operators.graph import connected_components
+from civicspark.operators.graph import connected_components, forest
 from civicspark.session import Scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -104,24 +104,6 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
-def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links from every linked value to the smallest value it is connected with: the same components, fewer links."""
-    values, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right = codes[: len(a)], codes[len(a):]
-    root = np.arange(len(values))
-    while True:
-        low = np.minimum(root[left], root[right])
-        before = root.copy()
-        np.minimum.at(root, root[left], low)
-        np.minimum.at(root, root[right], low)
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        if np.array_equal(root, before):
-            break
-    linked = root != np.arange(len(values))
-    return values[linked], values[root[linked]]
-
-
 def compare_leaves(leaves: np.ndarray, visiting: np.ndarray, prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within rows sorted by (leaf, visiting): each resident against the rows after it in its leaf."""
     starts = np.flatnonzero(np.r_[True, leaves[1:] != leaves[:-1]])

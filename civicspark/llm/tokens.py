@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 import sys
+import types
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -19,7 +19,7 @@ OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u20
 PIECE = re.compile(r"[ \t\n\r\x0b\x0c]*[^ \t\n\r\x0b\x0c]+|[ \t\n\r\x0b\x0c]+\Z")
 # Characters that end a word and are then a token run of their own. The apostrophe isn't: it starts contractions.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-WORDS_HELD = 600_000
+WORDS_HELD = 1_200_000
 
 
 def vocabulary_path(tokenizer: str, folder: str | None = None) -> str:
@@ -101,8 +101,13 @@ class WordEncoder:
             return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.width)
 
 
-def encoded(batches: Iterator, encoder: WordEncoder, end_id: int):
-    """(doc_id, ids with the end id) for each row of Arrow batches with columns doc_id and text."""
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            yield doc_id, np.append(encoder.encode(text.as_py() or ""), encoder.width.type(end_id))
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, with the words that earlier tasks of this worker process have learned.
+
+    Functions shipped by value get fresh module variables in every task, so the encoder is kept in a module of its own.
+    """
+    kept = sys.modules.setdefault("_civicspark_word_encoder", types.ModuleType("_civicspark_word_encoder"))
+    if getattr(kept, "path", None) != path:
+        kept.path, kept.encoder = path, WordEncoder(path)
+    return kept.encoder
+
