@@ -19,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.operators.proximity import nearby_groups
 from civicspark.operators.relational import distinct_count_with_null, lexicographic_max
+from civicspark.plans.filings import location_footprints
 from civicspark.sources.sinks import replace_table
 from civicspark.sources.tables import read_table
 
@@ -111,6 +113,22 @@ def unserved_locations(locations: DataFrame, offers: DataFrame, down: float = 25
         F.coalesce(F.col("offer_count"), F.lit(0)).cast("bigint").alias("offer_count"), "best_down")
 
 
+def unserved_areas(locations: DataFrame, offers: DataFrame, max_gap: float = 100, down: float = 25, up: float = 3) -> DataFrame:
+    """Locations without an offer reaching the tier, grouped into areas in which none is more than ``max_gap``
+    metres from the next. An area is named by its smallest location."""
+    unserved = locations.select("bsl_id", "latitude", "longitude", "unit_count").join(offers.filter(meets(down, up)), "bsl_id", "left_anti")
+    grouped = nearby_groups(unserved, max_gap)
+    areas = grouped.groupBy("group").agg(F.min("bsl_id").alias("area"), F.count(F.lit(1)).alias("area_locations"), F.sum("unit_count").alias("area_units"))
+    return grouped.join(areas, "group").select("bsl_id", "area", "area_locations", "area_units")
+
+
+def filed_offers(locations: DataFrame, filings: DataFrame, down: float = 25, up: float = 3) -> DataFrame:
+    """Offers that block filings imply: one per location and filed footprint around it that reaches the tier."""
+    return location_footprints(locations, filings).select(
+        "bsl_id", F.col("PROVIDER").alias("provider"), F.col("TECH").alias("tech"),
+        F.col("MxAdActDwn").alias("mxadactdwn"), F.col("MxAdActUp").alias("mxadactup")).filter(meets(down, up))
+
+
 def coverage_by_county(locations: DataFrame, offers: DataFrame, tiers=TIERS) -> DataFrame:
     """Per county: locations, and locations reached by an offer meeting each tier (speeds tested)."""
     served = offers.groupBy("bsl_id").agg(*[F.max(meets(d, u)).alias(f"_s{t}") for t, d, u in tiers])
@@ -173,7 +191,7 @@ def validate_offers(offers: DataFrame, locations: DataFrame) -> DataFrame:
     return tagged.select(*offers.columns, problem.alias("problem"))
 
 
-def approx_providers_by_county(locations: DataFrame, offers: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_providers_by_county(locations: DataFrame, offers: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per county: exact offer rows and a HyperLogLog++ estimate of distinct provider names."""
     joined = offers.select("bsl_id", "provider").join(locations.select("bsl_id", "county_geoid"), "bsl_id")
     return joined.groupBy("county_geoid").agg(
@@ -262,6 +280,18 @@ def run_unserved_locations(spark: SparkSession, root: str) -> DataFrame:
     return unserved_locations(*_inputs(spark, root))
 
 
+def run_unserved_areas(spark: SparkSession, root: str) -> DataFrame:
+    return unserved_areas(*_inputs(spark, root))
+
+
+def run_coverage_from_filings(spark: SparkSession, root: str, offers_table: str = "filed_offers", table: str = "filed_coverage_report",
+                              table_root: str | None = None) -> DataFrame:
+    """Coverage report on the offers that block filings imply. Stores these offers and the report, replacing earlier ones."""
+    locations = read_table(spark, root, "bsl_locations")
+    offers = replace_table(filed_offers(locations, read_table(spark, root, "block_filings")), offers_table, table_root)
+    return replace_table(coverage_report(locations, offers), table, table_root)
+
+
 def run_county_served_gap(spark: SparkSession, root: str) -> DataFrame:
     return county_served_gap(*_inputs(spark, root), read_table(spark, root, "block_filings"))
 

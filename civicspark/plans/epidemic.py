@@ -188,8 +188,9 @@ def upsert_latest(incoming: DataFrame, table: str, table_root: str | None = None
     cols = incoming.columns
     fresh = incoming.select(*cols, F.lit(0).alias("_stored"))
     if spark.catalog.tableExists(table):
-        touched = incoming.select(F.trunc("date", "month").alias("month")).distinct()
-        stored = spark.table(table).join(touched, "month", "left_semi")
+        # a short list of literals, so that the scan skips the other months' folders
+        touched = [r.month for r in incoming.select(F.trunc("date", "month").alias("month")).distinct().collect()]
+        stored = spark.table(table).filter(F.col("month").isin(touched))
         fresh = fresh.unionByName(stored.select(*cols, F.lit(1).alias("_stored")))
     others = [c for c in cols if c not in SERIES_KEYS and c != "updated_at"]
     packed = F.struct(F.col("updated_at"), F.col("_stored"), *[F.col(c) for c in others])
@@ -245,6 +246,28 @@ def vaccination_progress_latest(vaccinations: DataFrame, deaths: DataFrame) -> D
                       percent("_last.people_fully_vaccinated", "population").alias("share_fully"))
 
 
+def daily_country_panel(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """One row per country and calendar day, from its first to its last reported day, without gaps.
+
+    A day's value is the largest one among the day's latest revisions. Daily counts stay NULL on days without one;
+    totals keep their last value. Vaccinations reported before a country's first day count towards its totals.
+    """
+    total = F.trim("total_deaths")
+    values = {"population": F.col("population"), "new_cases": F.col("new_cases"), "total_cases": F.col("total_cases"),
+              "total_deaths": F.when(total.rlike(r"^-?[0-9]+$"), total.try_cast("bigint")), "_country": non_blank("continent")}
+    days = deaths.groupBy("location", "date").agg(*[F.max(F.struct("updated_at", v.alias("v"))).v.alias(c) for c, v in values.items()])
+    countries = days.groupBy("location").agg(F.min("date").alias("_first"), F.max("date").alias("_last"),
+                                             F.max("population").alias("population"), F.max("_country").alias("_country")).filter("_country")
+    calendar = countries.select("location", "population", F.explode(F.sequence("_first", "_last")).alias("date"), F.lit(True).alias("_listed"))
+    given = vaccinations.groupBy("location", "date").agg(*[F.max(c).alias(c) for c in ("new_vaccinations", "people_fully_vaccinated")])
+    every = calendar.join(days.drop("population", "_country"), SERIES_KEYS, "left").join(given, SERIES_KEYS, "full")
+    so_far = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = {c: F.last(c, ignorenulls=True).over(so_far) for c in ("total_cases", "total_deaths", "people_fully_vaccinated")}
+    return every.withColumns(kept).filter("_listed").select(
+        "location", "date", "population", "new_cases", "total_cases", "total_deaths", "new_vaccinations", "people_fully_vaccinated",
+        percent("people_fully_vaccinated", "population").alias("share_fully"))
+
+
 def monthly_continent_summary(deaths: DataFrame) -> DataFrame:
     """Per (continent, month) on the latest revisions: new cases, new deaths, reporting locations."""
     latest = latest_revisions(deaths.select("location", "date", "updated_at", "continent", "new_cases", "new_deaths"))
@@ -361,5 +384,9 @@ def run_monthly_continent_summary(spark: SparkSession, root: str) -> DataFrame:
     return monthly_continent_summary(_deaths(spark, root))
 
 
+def run_daily_country_panel(spark: SparkSession, root: str) -> DataFrame:
+    return daily_country_panel(*_both(spark, root))
+
+
 def run_peak_wave_dates(spark: SparkSession, root: str) -> DataFrame:
     return peak_wave_dates(_deaths(spark, root))

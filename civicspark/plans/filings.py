@@ -162,22 +162,36 @@ def location_footprints(locations: DataFrame, filings: DataFrame, cell: float =
         .select("bsl_id", "TECH", *[F.col(source).alias(field) for field, source in TEMPLATE_FIELDS.items()]).distinct()
 
 
-def footprint_changes(snapshots: DataFrame, earlier: datetime.date | None = None, later: datetime.date | None = None) -> DataFrame:
-    """Per technology and trade name: blocks filed on two dates, gained and lost between them.
-
-    The dates default to the two latest of the table; with a single date there are no rows.
-    """
+def _filed_on_two_dates(snapshots: DataFrame, earlier: datetime.date | None, later: datetime.date | None, *more: Column) -> DataFrame:
+    """Per technology, trade name and block: whether it is filed on each date, and the aggregates ``more``."""
     if earlier is None or later is None:
         latest = [r.FilingDate for r in snapshots.select("FilingDate").distinct().orderBy(F.desc("FilingDate")).limit(2).collect()]
         later, earlier = (latest[0], latest[1]) if len(latest) == 2 else (None, None)
     counted = classify_tech(snapshots).filter(F.col("DBAName").isNotNull() & F.col("FilingDate").isin(earlier, later))
     on = lambda date: F.max(F.col("FilingDate") == F.lit(date))
-    blocks = counted.groupBy("TECH", "DBAName", "GEOID10").agg(on(earlier).alias("_before"), on(later).alias("_after"))
+    return counted.groupBy("TECH", "DBAName", "GEOID10").agg(on(earlier).alias("_before"), on(later).alias("_after"), *more)
+
+
+def footprint_changes(snapshots: DataFrame, earlier: datetime.date | None = None, later: datetime.date | None = None) -> DataFrame:
+    """Per technology and trade name: blocks filed on two dates, gained and lost between them.
+
+    The dates default to the two latest of the table; with a single date there are no rows.
+    """
+    blocks = _filed_on_two_dates(snapshots, earlier, later)
     return blocks.groupBy("TECH", "DBAName").agg(
         F.count_if("_before").alias("blocks_before"), F.count_if("_after").alias("blocks_after"),
         F.count_if(~F.col("_before")).alias("gained"), F.count_if(~F.col("_after")).alias("lost"))
 
 
+def footprint_change_map(snapshots: DataFrame, earlier: datetime.date | None = None, later: datetime.date | None = None) -> DataFrame:
+    """The areas behind :func:`footprint_changes`: gained and lost blocks of each trade name, dissolved and measured."""
+    blocks = _filed_on_two_dates(snapshots, earlier, later, F.collect_set("geometry").alias("_shapes")).filter("_before != _after")
+    changed = blocks.select("TECH", "DBAName", F.when(F.col("_after"), "gained").otherwise("lost").alias("change"), "GEOID10",
+                            F.explode_outer("_shapes").alias("geometry"))
+    return dissolve(changed, ["TECH", "DBAName", "change"], "GEOID10").select(
+        "TECH", "DBAName", "change", F.col("polygons").cast("bigint").alias("blocks"), "area", "perimeter", "parts", "holes", "geometry")
+
+
 def default_template(spark: SparkSession, srid: int = DEFAULT_SRID) -> DataFrame:
     """A rowless platform layer: the five target fields, a notes field and a labelled geometry."""
     schema = T.StructType([
@@ -343,6 +357,10 @@ def run_footprint_changes(spark: SparkSession, root: str) -> DataFrame:
     return footprint_changes(read_table(spark, root, "filing_snapshots"))
 
 
+def run_footprint_change_map(spark: SparkSession, root: str) -> DataFrame:
+    return footprint_change_map(read_table(spark, root, "filing_snapshots"))
+
+
 def run_footprint_components(spark: SparkSession, root: str) -> DataFrame:
     return footprint_components(_filings(spark, root))
 

@@ -8,6 +8,7 @@ transformed in place, so the clean-up shuffles about one row in a hundred.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +50,8 @@ def fill_from_siblings(df: DataFrame, key: str = "ParcelID", col: str = "Propert
     Non-missing addresses never change and NULL parcel ids never match, so the step is idempotent.
     """
     needs = F.col(col).isNull() & F.col(key).isNotNull()
-    donors = df.filter(F.col(col).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.min(col).alias("_donor"))
+    wanted = df.filter(needs).select(key).distinct()
+    donors = df.filter(F.col(col).isNotNull()).select(key, col).join(wanted, key, "left_semi").groupBy(key).agg(F.min(col).alias("_donor"))
     filled = df.filter(needs).join(donors, key, "left").withColumn(col, F.col("_donor")).select(*df.columns)
     return df.filter(~needs).unionByName(filled)
 
@@ -140,6 +142,36 @@ def sales_by_city_year(df: DataFrame) -> DataFrame:
     return joined.select("s.city", "s.year", "sales", "median_price", "total_price")
 
 
+def repeat_sales_index(df: DataFrame, min_price: int = 100) -> DataFrame:
+    """Quarterly price index from neighbouring sales of the same parcel; the first quarter has 100.
+
+    The quarters' log prices are fitted by least squares to the growth between the two sales of every pair. Pairs are
+    summed up per pair of quarters by Spark; the calendar bounds what is left to solve, however many sales there are.
+    Quarters that no chain of pairs links to the first have a NULL index. Prices below ``min_price`` don't count.
+    """
+    counted = df.filter(F.col("SalePrice") >= min_price).select("ParcelID", "SaleDate", "UniqueID", F.trunc("SaleDate", "quarter").alias("quarter"),
+                                                               F.log("SalePrice").alias("price"))
+    order = Window.partitionBy("ParcelID").orderBy("SaleDate", "UniqueID")
+    pairs = counted.select("quarter", F.lag("quarter").over(order).alias("before"), (F.col("price") - F.lag("price").over(order)).alias("growth"))
+    grown = pairs.filter("before != quarter").groupBy("before", "quarter").agg(F.count(F.lit(1)).alias("pairs"), F.sum("growth").alias("growth")).collect()
+    quarters = sorted(r.quarter for r in counted.select("quarter").distinct().collect())
+    place = {quarter: i for i, quarter in enumerate(quarters)}
+    balance, change = np.zeros((len(quarters), len(quarters))), np.zeros(len(quarters))
+    for r in grown:
+        a, b = place[r.before], place[r.quarter]
+        balance[[a, b], [a, b]] += r.pairs
+        balance[[a, b], [b, a]] -= r.pairs
+        change[[a, b]] += -r.growth, r.growth
+    linked = np.arange(len(quarters)) == 0
+    while (more := linked | (balance[:, linked] != 0).any(axis=1)).sum() > linked.sum():
+        linked = more
+    free = np.flatnonzero(linked)[1:]
+    level = np.zeros(len(quarters))
+    level[free] = np.linalg.solve(balance[np.ix_(free, free)], change[free])
+    rows = [(q, int(balance[i, i]), float(100 * np.exp(level[i])) if linked[i] else None) for i, q in enumerate(quarters)]
+    return df.sparkSession.createDataFrame(rows, "quarter date, pairs bigint, price_index double")
+
+
 def approx_price_quantiles_by_land_use(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per land use: sales and approximate quartiles of sale price (bounded-memory sketch)."""
     q = F.percentile_approx("SalePrice", [0.25, 0.5, 0.75], accuracy)
@@ -227,6 +259,10 @@ def run_sales_by_city_year(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_city_year(_sales(spark, root))
 
 
+def run_repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_sales_index(_sales(spark, root))
+
+
 def run_approx_price_quantiles_by_land_use(spark: SparkSession, root: str) -> DataFrame:
     return approx_price_quantiles_by_land_use(_sales(spark, root))
 
