@@ -18,11 +18,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicspark.operators.proximity import nearby_groups
 from civicspark.operators.relational import distinct_count_with_null, lexicographic_max
 from civicspark.plans.filings import location_footprints
-from civicspark.sources.sinks import replace_table
+from civicspark.sources.sinks import point_table, replace_table, run_folder, warehouse_root
 from civicspark.sources.tables import read_table
 
 # Speed tiers: label, minimum download, minimum upload (Mbit/s).
@@ -258,10 +259,9 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "bsl_locations"), read_table(spark, root, "bsl_offers")
 
 
-def run_coverage_report(spark: SparkSession, root: str, table: str | None = None, table_root: str | None = None) -> DataFrame:
-    """Coverage report over the raw tables; with ``table``, stored atomically under that name."""
-    report = coverage_report(*_inputs(spark, root))
-    return replace_table(report, table, table_root) if table else report
+def run_coverage_report(spark: SparkSession, root: str, table: str = "coverage_report", table_root: str | None = None) -> DataFrame:
+    """Coverage report over the raw tables, stored as ``table`` in place of any earlier report."""
+    return replace_table(coverage_report(*_inputs(spark, root)), table, table_root)
 
 
 def run_served_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -312,25 +312,29 @@ def run_best_offer_per_location(spark: SparkSession, root: str) -> DataFrame:
     return best_offer_per_location(read_table(spark, root, "bsl_offers"))
 
 
-def run_dedupe_offers(spark: SparkSession, root: str, table: str | None = None, table_root: str | None = None) -> DataFrame:
-    """Distinct offers; with ``table``, stored atomically under that name."""
-    out = dedupe_offers(read_table(spark, root, "bsl_offers"))
-    return replace_table(out, table, table_root) if table else out
+def run_dedupe_offers(spark: SparkSession, root: str, table: str = "distinct_offers", table_root: str | None = None) -> DataFrame:
+    """Distinct offers, stored as ``table``."""
+    return replace_table(dedupe_offers(read_table(spark, root, "bsl_offers")), table, table_root)
 
 
-def run_validate_offers(spark: SparkSession, root: str) -> DataFrame:
-    locations, offers = _inputs(spark, root)
-    return validate_offers(offers, locations)
+def run_validate_offers(spark: SparkSession, root: str, accepted_table: str = "accepted_offers", problem_table: str = "offer_problems",
+                        quarantine_root: str | None = None) -> DataFrame:
+    """Every offer with its problem; stores accepted and rejected rows apart, and the number of rows per problem."""
+    quarantine_root = quarantine_root or warehouse_root(spark)
+    written = _store_offers(spark, root, accepted_table, quarantine_root)
+    replace_table(written.groupBy("problem").agg(F.count(F.lit(1)).alias("rows")), problem_table, quarantine_root)
+    return written.drop("status")
 
 
 def store_validated_offers(spark: SparkSession, root: str, accepted_table: str, quarantine_root: str) -> DataFrame:
-    """Validate raw offers in a single write. Rows go to a new run folder under ``quarantine_root``,
-    split by ``status``: ``status=accepted`` holds the clean rows and becomes ``accepted_table``;
-    ``status=quarantined`` holds the rest with their problem. Returns the row count per problem."""
-    from pyspark.sql import types as T
+    """Store offers as :func:`run_validate_offers` does and return the row count per problem."""
+    return _store_offers(spark, root, accepted_table, quarantine_root).groupBy("problem").agg(F.count(F.lit(1)).alias("rows"))
 
-    from civicspark.sources.sinks import point_table, run_folder
 
+def _store_offers(spark: SparkSession, root: str, accepted_table: str, quarantine_root: str) -> DataFrame:
+    """Validate raw offers in a single write. Rows go to a new run folder under ``quarantine_root``,
+    split by ``status``: ``status=accepted`` holds the clean rows and becomes ``accepted_table``;
+    ``status=quarantined`` holds the rest with their problem. Returns all rows as written."""
     locations, offers = _inputs(spark, root)
     tagged = validate_offers(offers, locations)
     status = F.when(F.col("problem").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
@@ -339,8 +343,7 @@ def store_validated_offers(spark: SparkSession, root: str, accepted_table: str,
     accepted_path = f"{folder}/status=accepted"
     spark.createDataFrame([], tagged.schema).write.mode("append").parquet(accepted_path)
     point_table(spark, accepted_table, accepted_path, tagged.schema)
-    written = spark.read.schema(T.StructType([*tagged.schema.fields, T.StructField("status", T.StringType())])).parquet(folder)
-    return written.groupBy("problem").agg(F.count(F.lit(1)).alias("rows"))
+    return spark.read.schema(T.StructType([*tagged.schema.fields, T.StructField("status", T.StringType())])).parquet(folder)
 
 
 def run_approx_providers_by_county(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,8 @@ Raw-row queries use rows as stored, so repeated and revised rows count separatel
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,7 +198,9 @@ def upsert_latest(incoming: DataFrame, table: str, table_root: str | None = None
     packed = F.struct(F.col("updated_at"), F.col("_stored"), *[F.col(c) for c in others])
     merged = fresh.groupBy(*SERIES_KEYS).agg(F.max(packed).alias("_m")) \
         .select(*SERIES_KEYS, "_m.updated_at", *[F.col(f"_m.{c}").alias(c) for c in others]).select(*cols)
-    replace_partitions(merged.withColumn("month", F.trunc("date", "month")), table, table_root, "month")
+    # few files per month, and no month in a single task
+    by_month = merged.withColumn("month", F.trunc("date", "month")).repartition("month", F.pmod(F.xxhash64("location"), F.lit(4)))
+    replace_partitions(by_month, table, table_root, "month")
     return spark.table(table).select(*cols)
 
 
@@ -352,19 +356,16 @@ def run_vaccination_view(spark: SparkSession, root: str, name: str = "PercentPop
 
 def run_latest_epidemic_revisions(spark: SparkSession, root: str, table: str | None = None,
                                   table_root: str | None = None) -> DataFrame:
-    """Latest revision per (location, date); with ``table``, upserted into that curated table."""
-    deaths = _deaths(spark, root)
-    return upsert_latest(deaths, table, table_root) if table else latest_revisions(deaths)
+    """Upsert the daily rows into a curated table, by default one per input folder, and return it."""
+    return upsert_latest(_deaths(spark, root), table or f"epidemic_series_{zlib.crc32(root.encode()):08x}", table_root)
 
 
-def run_load_epidemic_series(spark: SparkSession, root: str, table: str | None = None,
+def run_load_epidemic_series(spark: SparkSession, root: str, table: str = "typed_epidemic_series",
                              quarantine_root: str | None = None, table_root: str | None = None) -> DataFrame:
-    """Typed daily rows; with ``table``/``quarantine_root``, stores them and the rejected rows."""
+    """Typed daily rows, stored as ``table``; rejected rows go to a quarantine folder."""
     deaths = _deaths(spark, root)
-    if quarantine_root:
-        write_quarantine(invalid_epidemic_rows(deaths), quarantine_root, "epi_deaths_rejected")
-    typed = load_epidemic_series(deaths)
-    return replace_table(typed, table, table_root) if table else typed
+    write_quarantine(invalid_epidemic_rows(deaths), quarantine_root or warehouse_root(spark), "epi_deaths_rejected")
+    return replace_table(load_epidemic_series(deaths), table, table_root)
 
 
 def run_weekly_cases(spark: SparkSession, root: str) -> DataFrame:

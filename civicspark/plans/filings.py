@@ -21,7 +21,7 @@ from civicspark.functions.geometry import is_valid_wkt, parse_wkt, shape_area, s
 from civicspark.functions.text import dataset_name, layer_name, sanitize_name
 from civicspark.functions.geometry import parse_wkt
 from civicspark.operators.dissolve import SCALE_DIGITS, components, dissolve, ring_edges
-from civicspark.sources.sinks import replace_table, write_quarantine
+from civicspark.sources.sinks import replace_table, warehouse_root, write_quarantine
 from civicspark.sources.tables import SCHEMAS, conform, read_table
 from civicspark.session import table_path
 
@@ -116,7 +116,11 @@ def kept_offers(filings: DataFrame) -> DataFrame:
 
 def provider_footprints(filings: DataFrame) -> DataFrame:
     """One dissolved footprint per (provider, trade name, FRN, speed pair, technology)."""
-    d = dissolve(kept_offers(filings), FOOTPRINT_KEYS, "GEOID10")
+    return _footprints(kept_offers(filings))
+
+
+def _footprints(offers: DataFrame) -> DataFrame:
+    d = dissolve(offers, FOOTPRINT_KEYS, "GEOID10")
     return d.select(*FOOTPRINT_KEYS, F.col("polygons").cast("bigint").alias("blocks"), "area", "perimeter", "parts", "holes", "geometry")
 
 
@@ -228,12 +232,14 @@ def process_filings(filings: DataFrame, template: DataFrame, state: str = "AR",
     ``publish_to`` the finished layers are also copied into one dataset per technology."""
     spark = filings.sparkSession
     offers = kept_offers(filings).withColumn("layer", layer_name(F.lit(state), "DBAName", "TECH", F.lit(date)))
-    conformed = conform_footprints(provider_footprints(filings), template) \
+    if out_root:
+        replace_table(best_speed_per_block(filings), f"filings_{state}_best_speed_blocks", out_root, partition_by=["TECH"])
+        # few files per layer, and no layer in a single task; all later steps read the stored offers
+        spread = offers.repartition("TECH", "layer", F.pmod(F.xxhash64("GEOID10"), F.lit(4)))
+        offers = replace_table(spread, f"filings_{state}_provider_blocks", out_root, partition_by=["TECH", "layer"])
+    conformed = conform_footprints(_footprints(offers), template) \
         .withColumn("layer", layer_name(F.lit(state), "PRVDER_DBA", "TECH", F.lit(date)))
     if out_root:
-        best = best_speed_per_block(filings)
-        replace_table(best, f"filings_{state}_best_speed_blocks", out_root, partition_by=["TECH"])
-        replace_table(offers, f"filings_{state}_provider_blocks", out_root, partition_by=["TECH", "layer"])
         conformed = replace_table(conformed, f"filings_{state}_footprints", out_root, partition_by=["TECH", "layer"])
         if publish_to:
             replace_table(conformed.withColumn("dataset", dataset_name("TECH")), f"filings_{state}_published",
@@ -372,11 +378,14 @@ def run_conform_footprints(spark: SparkSession, root: str, template: DataFrame |
 def run_process_filings(spark: SparkSession, root: str, state: str = "AR", date: str = "12.2020",
                         out_root: str | None = None, publish_to: str | None = None,
                         template: DataFrame | None = None) -> DataFrame:
-    # unreadable polygons stay in, so that dissolving fails with the name of their group
-    return process_filings(_filings(spark, root), template or default_template(spark), state, date, out_root, publish_to)
+    """The whole job, with its layers stored under ``out_root`` (the warehouse by default).
+
+    Unreadable polygons stay in, so that dissolving fails with the name of their group."""
+    return process_filings(_filings(spark, root), template or default_template(spark), state, date, out_root or warehouse_root(spark), publish_to)
 
 
 def run_read_feature_layer(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
+    quarantine_root = quarantine_root or warehouse_root(spark)
     return feature_layer_report(read_feature_layer(spark, table_path(root, "block_filings"), quarantine_root=quarantine_root))
 
 

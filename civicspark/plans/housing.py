@@ -115,31 +115,24 @@ def parcel_sale_history(df: DataFrame) -> DataFrame:
     return out.withColumn("price_change", F.col("last_price") - F.col("first_price"))
 
 
-def exact_lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
-    """Per group: the smallest value with at least half of the group's values at or below it.
-
-    Rows are first reduced to (group, value, count) with map-side combining, so the ordered pass
-    over a group holds its distinct values, not its rows.
-    """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w_all = Window.partitionBy(*keys)
-    w_run = Window.partitionBy(*keys).orderBy(value)
-    ranked = counts.withColumn("_total", F.sum("_n").over(w_all)).withColumn("_cum", F.sum("_n").over(w_run))
-    return ranked.filter(F.col("_cum") * 2 >= F.col("_total")).groupBy(*keys).agg(F.min(value).alias(out))
-
-
 def sale_city(col: str = "PropertyAddress"):
     """City of a property address: text after the last comma, trimmed and upper-cased."""
     return F.when(F.instr(F.col(col), ",") > 0, F.upper(F.trim(F.substring_index(F.col(col), ",", -1))))
 
 
 def sales_by_city_year(df: DataFrame) -> DataFrame:
-    """Per (city, sale year): sales, exact lower median price and total price."""
+    """Per (city, sale year): sales, exact lower median price and total price.
+
+    Sales are first counted per price, so the ordered pass over a group holds its distinct prices, not its rows.
+    The lower median is the smallest price with at least half of the sales at or below it.
+    """
     base = df.select(sale_city().alias("city"), F.year("SaleDate").alias("year"), "SalePrice")
-    stats = base.groupBy("city", "year").agg(F.count(F.lit(1)).alias("sales"), F.sum("SalePrice").alias("total_price"))
-    median = exact_lower_median(base, ["city", "year"], "SalePrice", "median_price").alias("m")
-    joined = stats.alias("s").join(median, F.col("s.city").eqNullSafe(F.col("m.city")) & (F.col("s.year") == F.col("m.year")), "left")
-    return joined.select("s.city", "s.year", "sales", "median_price", "total_price")
+    counts = base.groupBy("city", "year", "SalePrice").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy("city", "year")
+    ranked = counts.withColumns({"_all": F.sum("_n").over(group), "_up_to": F.sum("_n").over(group.orderBy("SalePrice"))})
+    return ranked.groupBy("city", "year").agg(
+        F.sum("_n").alias("sales"), F.min(F.when(F.col("_up_to") * 2 >= F.col("_all"), F.col("SalePrice"))).alias("median_price"),
+        F.sum(F.col("SalePrice") * F.col("_n")).alias("total_price"))
 
 
 def repeat_sales_index(df: DataFrame, min_price: int = 100) -> DataFrame:
@@ -234,21 +227,17 @@ def run_find_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return find_duplicates(_sales(spark, root))
 
 
-def run_remove_duplicate_sales(spark: SparkSession, root: str, table: str | None = None,
+def run_remove_duplicate_sales(spark: SparkSession, root: str, table: str = "distinct_sales",
                                table_root: str | None = None) -> DataFrame:
-    """Surviving sales; with ``table``, stored atomically under that name."""
-    out = remove_duplicate_sales(_sales(spark, root))
-    return replace_table(out, table, table_root) if table else out
+    """Surviving sales, stored as ``table``."""
+    return replace_table(remove_duplicate_sales(_sales(spark, root)), table, table_root)
 
 
-def run_clean_housing(spark: SparkSession, root: str, table: str | None = None, table_root: str | None = None) -> DataFrame:
-    """Cleaned sales; with ``table``, written as a new table, never over the raw input."""
-    out = clean_housing(_sales(spark, root))
-    if not table:
-        return out
+def run_clean_housing(spark: SparkSession, root: str, table: str = "cleaned_sales", table_root: str | None = None) -> DataFrame:
+    """Cleaned sales, written as a new table, never over the raw input."""
     if table_root and table_root.rstrip("/") == root.rstrip("/"):
         raise ValueError("the cleaned table must not be written into the raw input folder")
-    return replace_table(out, table, table_root)
+    return replace_table(clean_housing(_sales(spark, root)), table, table_root)
 
 
 def run_parcel_sale_history(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """A sale-price model: learn price from parcel attributes, land use, location and date.
 
-A Spark ML pipeline indexes and one-hot encodes land use, tax district and property city, adds
-numeric assessor fields with missing-value indicators and the sale year and month, and fits a
-regularised linear regression on log price with the normal-equation solver (one distributed pass
-over the data). Every sale is then scored.
+A Spark ML pipeline hashes land use, tax district and property city into a fixed number of features,
+adds numeric assessor fields with missing-value indicators and the sale year and month, and fits a
+regularised linear regression on log price step by step, so that neither the number of cities nor
+that of sales is bounded. Every sale is then scored.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +35,12 @@ def sale_features(sales: DataFrame) -> DataFrame:
 
 
 def price_pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES],
-                            handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=1 << 14)
     numeric = [f"{c}_{k}" for c in NUMBERS for k in ("value", "missing")] + ["sale_year", "sale_month"]
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORIES] + numeric, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="normal",
-                             standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    assembler = VectorAssembler(inputCols=["categories", *numeric], outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="l-bfgs",
+                             standardization=False)  # the penalty then weighs on rare categories, not on prices
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def fit_price_model(sales: DataFrame, reg_param: float = 0.01) -> PipelineModel:

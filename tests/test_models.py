@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicspark.plans import forecast, sale_price
@@ -18,18 +19,19 @@ def _held_out(sales):
     return rmse, base
 
 
-def test_sale_price_model_learns_a_planted_relationship(spark, root):
+@pytest.mark.parametrize("towns", [5, 5000])
+def test_sale_price_model_learns_a_planted_relationship(spark, root, towns):
     import random
 
     rng = random.Random(5)
     sales = read_table(spark, root, "housing_records").limit(0)
     rows = []
-    for i in range(3000):
+    for i in range(6000):
         # made-up sales for the test: price grows with total value and differs by land use
         use = rng.choice(["SINGLE FAMILY", "CONDO", "DUPLEX"])
         value = rng.uniform(50_000, 500_000)
         price = value * {"SINGLE FAMILY": 1.2, "CONDO": 0.8, "DUPLEX": 1.0}[use] * math.exp(rng.gauss(0, 0.05))
-        rows.append((i, f"P{i}", use, f"{i} MAIN ST, TOWN{i % 5}", dt.datetime(2014, 1 + i % 12, 1), int(price), "R",
+        rows.append((i, f"P{i}", use, f"{i} MAIN ST, TOWN{i % towns}", dt.datetime(2014, 1 + i % 12, 1), int(price), "R",
                      None, None, None, None if i % 7 == 0 else 0.5, None, None, None, int(value), 1990, 3, 2, None))
     made = spark.createDataFrame(rows, sales.schema)
     rmse, base = _held_out(made)
