@@ -12,14 +12,17 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import os
+import io
 import re
 import sys
 import uuid
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +31,9 @@ from civicspark.session import Scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BYTES_OUT = 8 << 20
+ROWS_OUT = 50_000
 IDENTICAL = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
-RECORD = pa.schema([("archive", pa.string()), ("position", pa.int64()), ("number", pa.int64()), ("url", pa.string()), ("ip", pa.string()), ("captured", pa.string()),
-                    ("content_type", pa.string()), ("head", pa.binary()), ("payload", pa.binary()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64())])
-RECORD_DDL = "archive string, position long, number long, url string, ip string, captured string, content_type string, head binary, payload binary, payload_digest string, payload_bytes long"
+LISTED = pa.schema([("archive", pa.string()), ("position", pa.int64()), ("number", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64())])
 
 
 class DamagedArchive(ValueError):
@@ -44,30 +45,41 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def records_of(name: str, data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(position, header fields, content) of every record after the opening one. Compressed archives are accepted."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
+def records_of(name: str, stream: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """(position, header fields, content) of every record after the opening one, read one at a time.
+
+    ``stream`` is a seekable archive, compressed or not; positions count uncompressed bytes.
+    """
+    compressed = stream.read(2) == b"\x1f\x8b"
+    stream.seek(0)
+    data = gzip.GzipFile(fileobj=stream) if compressed else io.BufferedReader(stream)
     fields, at = [], 0
-    while at < len(data):
-        if data[at:at + 1] in b"\r\n":
-            at += 1
+    while line := data.readline():
+        start, at = at, at + len(line)
+        if not line.strip(b"\r\n"):
             continue
-        end = data.find(b"\n", at)
-        line = data[at:end if end >= 0 else len(data)].decode("utf-8", "replace").rstrip("\r")
         # before the fields are named, the last value is the length in every version; urls may hold blanks
-        values = line.rsplit(" ", max(len(fields), 2) - 1)
-        if end < 0 or len(values) < max(len(fields), 2) or not values[-1].isdigit() or end + 1 + int(values[-1]) > len(data):
-            raise DamagedArchive(f"{name}: no valid record header at byte {at}")
-        content = data[end + 1:end + 1 + int(values[-1])]
-        if not fields:
-            described = content.decode("utf-8", "replace").splitlines()
-            if not line.startswith("filedesc:") or len(described) < 2 or described[0].split(" ")[0] not in ("1", "2"):
-                raise DamagedArchive(f"{name}: the first record doesn't describe the file")
-            fields = [f.lower() for f in described[1].split(" ")]
-        else:
-            yield at, dict(zip(fields, values)), content
-        at = end + 1 + len(content)
+        values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", max(len(fields), 2) - 1)
+        valid = line.endswith(b"\n") and len(values) >= max(len(fields), 2) and values[-1].isdigit()
+        content = data.read(int(values[-1])) if valid else b""
+        if not valid or len(content) < int(values[-1]):
+            raise DamagedArchive(f"{name}: no valid record header at byte {start}")
+        at += len(content)
+        if fields:
+            yield start, dict(zip(fields, values)), content
+            continue
+        described = content.decode("utf-8", "replace").splitlines()
+        if not line.startswith(b"filedesc:") or len(described) < 2 or described[0].split(" ")[0] not in ("1", "2"):
+            raise DamagedArchive(f"{name}: the first record doesn't describe the file")
+        fields = [f.lower() for f in described[1].split(" ")]
+
+
+def http_parts(content: bytes) -> tuple[bytes, bytes]:
+    """HTTP headers with the blank line that ends them, and the payload. Other content is all payload."""
+    if not content.startswith(b"HTTP/"):
+        return b"", content
+    head, blank, payload = content.partition(b"\r\n\r\n")
+    return head + blank, payload
 
 
 def warc_date(stamp: str) -> str:
@@ -76,49 +88,45 @@ def warc_date(stamp: str) -> str:
     return f"{full[:4]}-{full[4:6]}-{full[6:8]}T{full[8:10]}:{full[10:12]}:{full[12:14]}Z"
 
 
-def _parse(number_header: str):
+def _list(folder: str, number_header: str):
     wanted = re.compile(rb"^" + re.escape(number_header.encode()) + rb":\s*(-?\d+)\s*$", re.I | re.M)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for path, data in zip(batch.column("path").to_pylist(), batch.column("content")):
-                archive = os.path.basename(path)
-                for position, line, content in records_of(archive, data.as_py()):
-                    head, blank, payload = content.partition(b"\r\n\r\n") if content.startswith(b"HTTP/") else (b"", b"", content)
-                    number = wanted.search(head.replace(b"\r\n", b"\n"))
-                    rows.append((archive, position, int(number[1]) if number else None, line["url"], line.get("ip-address"), warc_date(line["archive-date"]),
-                                 line.get("content-type"), head + blank, payload, digest(payload), len(payload)))
-                    size += len(content)
-                    if size > BYTES_OUT:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RECORD)], schema=RECORD)
-                        rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RECORD)], schema=RECORD)
-
-    return parse
-
-
-def read_arc(spark: SparkSession, folder: str, number_header: str = "X-Record-Number") -> DataFrame:
-    """Records of all ARC files in a folder, one row each, with HTTP headers (``head``) and payload apart.
+    def entries(archive: str) -> Iterator[tuple]:
+        with open_file(folder, archive) as stream:
+            for position, _, content in records_of(archive, stream):
+                head, payload = http_parts(content)
+                number = wanted.search(head)
+                yield archive, position, int(number[1]) if number else None, digest(payload), len(payload)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for archive in batch.column("archive").to_pylist() for row in entries(archive))
+        while some := list(islice(rows, ROWS_OUT)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), LISTED)], schema=LISTED)
+
+    return listed
+
+
+def list_records(spark: SparkSession, folder: str, number_header: str = "X-Record-Number") -> DataFrame:
+    """Every record of all ARC files in a folder: its archive, position, and the digest and size of its payload.
 
     ``number`` is the value of the HTTP header ``number_header``, null without one. Archives are about 100 MB by
-    convention; each is parsed by one task.
+    convention; each is read by one task, record by record.
     """
-    return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(_parse(number_header), RECORD_DDL)
+    # Only names are asked for, so Spark deals out the files by size and leaves their content to the tasks.
+    names = spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("archive"))
+    return names.mapInArrow(_list(folder, number_header), "archive string, position long, number long, payload_digest string, payload_bytes long")
 
 
 def choose_responses(records: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Per record (archive, position): the record its payload is taken from, null for the response itself.
+    """Listed records with ``of``, the record their payload is taken from: null for a response itself.
 
     Among equal payloads of at least ``least_bytes`` bytes the response is the record with the largest number, then the last archive
     and position. Smaller payloads are all responses.
     """
-    key = F.struct(F.coalesce("number", F.lit(-(1 << 63))).alias("number"), "archive", "position")
-    known = records.select("archive", "position", "payload_digest", "payload_bytes", key.alias("key"))
-    known = Scratch(records.sparkSession, "payloads").keep(known)
-    best = known.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(F.max("key").alias("best"))
-    return known.join(best, "payload_digest", "left").select("archive", "position", F.when(F.col("best") != F.col("key"), F.col("best")).alias("of"))
+    key = F.struct("number", "archive", "position")  # a missing number comes before all others
+    best = records.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(F.max(key).alias("best"), F.count("*").alias("copies"))
+    repeated = best.filter("copies > 1").drop("copies")
+    return records.join(repeated, "payload_digest", "left").withColumn("of", F.when(F.col("best") != key, F.col("best"))).drop("best")
 
 
 def _record_id(archive: str, position: int) -> str:
@@ -131,34 +139,38 @@ def _warc(fields: dict[str, object], block: bytes) -> bytes:
     return gzip.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n", 5, mtime=0)
 
 
-def _convert(folder: str):
+def _convert(arc_folder: str, warc_folder: str):
+    def converted(archive: str, chosen: Iterator[dict]) -> Iterator[bytes]:
+        with open_file(arc_folder, archive) as stream:
+            for (position, line, content), r in zip(records_of(archive, stream), chosen, strict=True):
+                head, payload = http_parts(content)
+                of, block = r["of"], head if r["of"] else content
+                yield _warc({
+                    "WARC-Type": "revisit" if of else "response" if head else "resource", "WARC-Record-ID": _record_id(archive, position),
+                    "WARC-Date": warc_date(line["archive-date"]), "WARC-Target-URI": line["url"], "WARC-IP-Address": line.get("ip-address"),
+                    "WARC-Payload-Digest": f"sha1:{r['payload_digest']}", "WARC-Block-Digest": f"sha1:{digest(block)}", "WARC-Profile": IDENTICAL if of else None,
+                    "WARC-Refers-To": _record_id(of["archive"], of["position"]) if of else None,
+                    "Content-Type": "application/http; msgtype=response" if head else line.get("content-type"),
+                    # fields of our own, which other readers skip
+                    "X-Record-Number": r["number"], "X-Payload-Length": len(payload), "X-Refers-To-Number": of["number"] if of else None}, block)
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def converted():
-            for batch in batches:
-                for k in range(batch.num_rows):
-                    r = {name: batch.column(name)[k].as_py() for name in batch.schema.names}
-                    http, of = bool(r["head"]), r["of"]
-                    block = r["head"] + (r["payload"] if of is None else b"")
-                    yield _warc({
-                        "WARC-Type": "revisit" if of else "response" if http else "resource", "WARC-Record-ID": _record_id(r["archive"], r["position"]),
-                        "WARC-Date": r["captured"], "WARC-Target-URI": r["url"], "WARC-IP-Address": r["ip"], "WARC-Payload-Digest": f"sha1:{r['payload_digest']}",
-                        "WARC-Block-Digest": f"sha1:{digest(block)}", "WARC-Profile": IDENTICAL if of else None,
-                        "WARC-Refers-To": _record_id(of["archive"], of["position"]) if of else None,
-                        "Content-Type": "application/http; msgtype=response" if http else r["content_type"],
-                        # fields of our own, which other readers skip
-                        "X-Record-Number": r["number"], "X-Payload-Length": r["payload_bytes"], "X-Refers-To-Number": of["number"] if of else None}, block)
-
-        name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-        write_file(folder, name, converted())
-        yield pa.RecordBatch.from_arrays([pa.array([name])], names=["name"])
+        for archive, chosen in groupby((r for batch in batches for r in batch.to_pylist()), itemgetter("archive")):
+            name = f"{archive}.warc.gz"
+            write_file(warc_folder, name, converted(archive, chosen))
+            yield pa.RecordBatch.from_arrays([pa.array([name])], names=["name"])
 
     return convert
 
 
-def write_warc(records: DataFrame, folder: str, least_bytes: int = 0) -> list[str]:
-    """Write ARC records as WARC files, one per task, and return the files' names."""
-    placed = records.join(choose_responses(records, least_bytes), ["archive", "position"])
-    return sorted(r.name for r in placed.mapInArrow(_convert(folder), "name string").collect())
+def write_warc(records: DataFrame, arc_folder: str, warc_folder: str, least_bytes: int = 0) -> list[str]:
+    """Write one WARC file for every archive of some listed records, and return the files' names.
+
+    Only the records' places and digests are shuffled. The task that writes a file reads its archive again.
+    """
+    archives = records.select("archive").distinct().count()
+    placed = choose_responses(records, least_bytes).repartition(max(1, archives), "archive").sortWithinPartitions("archive", "position")
+    return sorted(r.name for r in placed.mapInArrow(_convert(arc_folder, warc_folder), "name string").collect())
 
 
 def warc_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -203,7 +215,7 @@ def read_warc(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     Returns ``number``, ``url``, ``record_type``, ``payload_bytes`` and ``payload_digest`` (of the full payload, for revisits too) and ``refers_to``, the number
     of the record a revisit refers to.
     """
-    files = spark.createDataFrame([(n,) for n in names], "name string").repartition(max(1, len(names)), "name")
+    files = spark.createDataFrame([(n,) for n in names], "name string").repartition(max(1, len(names)))
     return files.mapInArrow(_read(folder), "number long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long")
 
 
@@ -214,4 +226,5 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str | No
     archives without records gives an empty result.
     """
     warc_folder = warc_folder or Scratch(spark, "warc").base
-    return read_warc(spark, warc_folder, write_warc(read_arc(spark, arc_folder), warc_folder, least_bytes))
+    records = Scratch(spark, "archive-records").keep(list_records(spark, arc_folder))
+    return read_warc(spark, warc_folder, write_warc(records, arc_folder, warc_folder, least_bytes))

@@ -1,4 +1,5 @@
 import gzip
+import io
 import os
 
 import pytest
@@ -16,7 +17,7 @@ def page(number, body):
 
 def archives(folder):
     os.makedirs(folder)
-    rows = [("http://a.example/one two", page(1, b"same")), ("dns:a.example", b"a.example 192.0.2.7"), ("http://a.example/2", page(2, "é\r\n\r\nz\n".encode()))]
+    rows = [("http://a.example/one two", page(1, b"same")), ("dns:a.example", b"a.example 192.0.2.7"), ("dns:again", b"a.example 192.0.2.7"), ("http://a.example/2", page(2, "é\r\n\r\nz\n".encode()))]
     data = f"filedesc://a.arc 0.0.0.0 19990102 text/plain {len(FIRST)}\n{FIRST}\n".encode()
     for url, content in rows:
         data += f"{url} 192.0.2.1 19990102030405 text/html {len(content)}\n".encode() + content + b"\n"
@@ -35,7 +36,7 @@ def test_records_keep_their_payloads_and_repeats_become_revisits(spark, scratch)
     rows = {(r.number, r.url): r for r in web_archives.convert_archives(spark, f"{scratch}/arc", f"{scratch}/warc").collect()}
     kinds = {k[0] if k[0] is not None else k[1]: (r.record_type, r.payload_bytes, r.refers_to) for k, r in rows.items()}
     assert kinds == {1: ("revisit", 4, 9), 4: ("revisit", 4, 9), 9: ("response", 4, None), 5: ("revisit", 0, 6), 6: ("response", 0, None),
-                     2: ("response", 8, None), "dns:a.example": ("resource", 19, None)}
+                     2: ("response", 8, None), "dns:a.example": ("revisit", 19, None), "dns:again": ("resource", 19, None)}
     assert (1, "http://a.example/one two") in rows
     assert rows[9, "http://b.example/9"].payload_digest == web_archives.digest(b"same")
     found = {}
@@ -52,7 +53,7 @@ def test_records_keep_their_payloads_and_repeats_become_revisits(spark, scratch)
 
 def test_damaged_archives_are_named(scratch):
     data = archives(f"{scratch}/arc")
-    assert len(list(web_archives.records_of("a", data))) == 3
+    assert len(list(web_archives.records_of("a", io.BytesIO(data)))) == 4
     for bad in (data[:-30], data.replace(b"text/html 19\n", b"text/html 17\n"), data[90:], b"WARC/1.0\n"):
         with pytest.raises(web_archives.DamagedArchive, match="some.arc"):
-            list(web_archives.records_of("some.arc", bad))
+            list(web_archives.records_of("some.arc", io.BytesIO(bad)))
