@@ -27,10 +27,19 @@ Q = 12
 FILTER_BITS = 22
 BYTES_AT_ONCE = 1 << 21
 BLOCK_BYTES = 8 << 20
-# ASCII letters in lower case and every white-space character as a blank; the length stays the same.
+# ASCII letters in lower case and every white-space character as a blank
 FOLD = bytes(32 if b in b"\t\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+def fold(text: bytes) -> bytes:
+    """Lower case, with blanks for all white space. Places stay the same: a letter whose lower case takes more or fewer bytes is kept."""
+    if not text.isascii():
+        characters = text.decode(errors="surrogateescape")
+        lower = {ord(c): c.lower() for c in set(characters) if c != c.lower() and len(c.encode()) == len(c.lower().encode())}
+        text = characters.translate(lower).encode(errors="surrogateescape")
+    return text.translate(FOLD)
+
+
 def grams(data: np.ndarray) -> np.ndarray:
     """A 64-bit code of the q characters from each place on."""
     two = data[:-1].astype(np.uint16) | data[1:].astype(np.uint16) << np.uint16(8)
@@ -120,7 +129,7 @@ def align(item: bytes, text: bytes, budget: int) -> tuple[int, int] | None:
 def find_items(items: Items, texts: list[bytes]) -> list[tuple[int, int, int, int, int]]:
     """(text, item, start, end, edits) of every copy in some texts, places in bytes."""
     gap = b"\0" * Q  # no item continues over the end of a text
-    folded = [t.translate(FOLD) for t in texts]
+    folded = [fold(t) for t in texts]
     joined = gap.join(folded) + gap
     starts = np.cumsum([0, *(len(t) + Q for t in folded[:-1])])
     found = []
@@ -171,7 +180,7 @@ def _search(items: Items):
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, least_bytes: int = 40) -> DataFrame:
     """Every copy of a benchmark item in a document, with edits to at most ``edit_share`` of the item's bytes.
 
-    Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (characters of the document's text) and ``edits``. Case of A-Z and kinds of white
+    Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (characters of the document's text) and ``edits``. Case and kinds of white
     space don't count as edits. Items of fewer than ``least_bytes`` bytes say too little to prove a copy and are left
     out, as are null ones. Null and empty texts hold no item. Repeated rows are each searched, and rows without ``doc_id``
     are reported with a null one.
@@ -184,7 +193,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if own:
-            known = Items([r.item_id for r in own], [bytes(r.text).translate(FOLD) for r in own], edit_share)
+            known = Items([r.item_id for r in own], [fold(bytes(r.text)) for r in own], edit_share)
             found = found.unionByName(rows.mapInArrow(_search(known), found.schema))
     return found
 

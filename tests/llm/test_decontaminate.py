@@ -30,6 +30,15 @@ def test_banded_alignment_equals_the_full_table():
         assert (got[0] if got else None) == (full if full <= budget else None)
 
 
+def test_folding_lowers_all_letters_and_keeps_places():
+    assert decontaminate.fold("ÉA\tΣ Ж".encode()) == "éa σ ж".encode()
+    for text in ("İK ẞ Ⱥx\n".encode(), b"\xff\xc3A \xe9"):
+        assert len(decontaminate.fold(text)) == len(text)
+    item = "la éai éonleeau pour an éonqueê aivi ai, éoiré ñanvitre èenreré"
+    found = decontaminate.find_items(decontaminate.Items([7], [item.encode()], 0.0), [f"İ!! {item.upper()}!! X".encode()])
+    assert found == [(0, 0, 5, 5 + len(item.encode()), 0)]
+
+
 def test_finds_every_copy_within_the_budget_and_no_other(spark):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choice("abcdeéoth") for _ in range(rng.randint(2, 8))) for _ in range(60)]
@@ -45,7 +54,7 @@ def test_finds_every_copy_within_the_budget_and_no_other(spark):
             parts.append(changed(rng, items[k], edits))
             parts.append(prose(rng.randint(0, 30)))
         texts.append("\n".join(parts).title() if i % 5 == 0 else " ".join(parts))
-    fold = lambda t: t.encode().translate(decontaminate.FOLD)
+    fold = lambda t: decontaminate.fold(t.encode())
     for i, text in enumerate(texts):
         for k, item in enumerate(items[:12]):
             if edit_distance_inside(fold(item), fold(text)) <= int(len(item.encode()) * 0.05):
