@@ -2,8 +2,8 @@
 
 Every line of a text is good or bad. The field scores a line by its own features and those of the lines before
 and after it, and scores each pair of neighbouring labels. Forward-backward gives each line's probability of being
-good, and a document's score is their mean weighted by line length. Lines learn from documents: a line of a
-labelled document carries its document's label.
+good, and a document's score is their mean weighted by line length, put on the scale of document labels. Lines learn
+from documents: a line of a labelled document carries its document's label.
 
 Features are counted for whole batches of texts at once, on their bytes. Training runs on the driver over a
 bounded sample of labelled documents' features; scoring reads each text once, wherever it lies.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +98,7 @@ class Chain:
 
     weights: np.ndarray
     pairs: np.ndarray  # [label before, label]
+    scale: tuple[float, float] = (1.0, 0.0)  # from the log odds of a text's mean to those of its score
 
     def marginals(self, inputs: np.ndarray, lines_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability that each line is good, summed probabilities of label pairs, and each text's log normaliser.
@@ -130,13 +131,42 @@ class Chain:
         total = np.repeat(text_total, lines_of)
         return np.exp(forward[:, 1] + backward[:, 1] - total), pair_sums, text_total
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Length-weighted mean probability of a good line, for each text."""
-        features, lengths, lines_of = line_features(texts)
-        good, _, _ = self.marginals(with_neighbours(features, lines_of), lines_of)
+    def log_odds(self, inputs: np.ndarray, lengths: np.ndarray, lines_of: np.ndarray) -> np.ndarray:
+        """Log odds of each text's length-weighted mean probability of a good line."""
+        good, _, _ = self.marginals(inputs, lines_of)
         first = np.cumsum(lines_of) - lines_of
         weight = lengths + 1e-6
-        return np.clip(np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first), 0, 1)
+        mean = np.clip(np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first), 1e-9, 1 - 1e-9)
+        return np.log(mean / (1 - mean))
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Probability that each text is good."""
+        features, lengths, lines_of = line_features(texts)
+        return _probability(self.scale[0] * self.log_odds(with_neighbours(features, lines_of), lengths, lines_of) + self.scale[1])
+
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
+
+
+def fit_scale(log_odds: np.ndarray, labels: np.ndarray, steps: int = 500) -> tuple[float, float]:
+    """Slope and shift that turn the log odds of texts into those of their labels: a logistic fit with a light penalty.
+
+    Lines of bad texts may look ordinary one by one, which leaves the means of such texts too high.
+    """
+    inputs, state = np.column_stack([log_odds, np.ones(len(labels))]), np.array([1.0, 0.0])
+    loss = lambda w: np.logaddexp(0, np.where(labels == 1, -1, 1) * (inputs @ w)).sum() + 0.05 * ((w - (1, 0)) ** 2).sum()
+    for _ in range(steps):
+        p = _probability(inputs @ state)
+        slope = inputs.T @ (labels - p) - 0.1 * (state - (1, 0))
+        step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + 0.1 * np.eye(2), slope)
+        while loss(state + step) > loss(state) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if np.abs(step).max() < 1e-6:
+            break
+        state = state + step
+    # a higher mean never lowers the score
+    return max(float(state[0]), 1e-3), float(state[1])
 
 
 def fit_chain(features: np.ndarray, lines_of: np.ndarray, labels: np.ndarray, rounds: int = 250, penalty: float = 2e-5) -> Chain:
@@ -182,7 +212,10 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, most_documents: in
         return None
     rows.sort(key=lambda r: (r.quality, bytes(r.features)))
     features = np.frombuffer(b"".join(r.features for r in rows), "<f4").astype(np.float64).reshape(-1, len(FEATURES))
-    return fit_chain(features, np.array([r.lines for r in rows]), np.array([r.quality for r in rows]))
+    lines_of, quality = np.array([r.lines for r in rows]), np.array([r.quality for r in rows])
+    chain = fit_chain(features, lines_of, quality)
+    lengths = np.expm1(features[:, FEATURES.index("length")] * 5)
+    return replace(chain, scale=fit_scale(chain.log_odds(with_neighbours(features, lines_of), lengths, lines_of), quality))
 
 
 def _score(chain: Chain | None):
