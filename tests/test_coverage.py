@@ -71,7 +71,8 @@ def test_higher_tier_implies_lower_tier(spark, root):
 
 
 def test_report_plan_scans_offers_once(spark, root):
-    plan = coverage.run_coverage_report(spark, root)._jdf.queryExecution().executedPlan().toString()
+    tables = [spark.read.parquet(f"{root}/{name}.parquet") for name in ("bsl_locations", "bsl_offers")]
+    plan = coverage.coverage_report(*tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("bsl_offers") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
