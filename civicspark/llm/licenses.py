@@ -1,12 +1,15 @@
 """License notices in documents, recognised by how well a known wording helps to compress them.
 
-Lines that speak of licensing are candidates. Each is compressed by itself and again with every known wording as
-a raw dictionary. The wording that saves the most is the likeliest source, and comparing the two word by word
-confirms it: the words that name the license must all be there, and few others may differ.
+Around every word that names a license, the stretch of the text nearest to a known wording is looked for, across line
+breaks. Stretches are compressed by themselves and again with the wording as a raw dictionary. The wording that saves
+the most is the likeliest source. The words that name the license must all be there, and few others may differ.
+A line of its own, such as a heading, may differ more than a stretch of running text, where a license may just be
+mentioned. SPDX tags name their licenses themselves.
 """
 
 from __future__ import annotations
 
+import bisect
 import difflib
 import re
 import sys
@@ -26,10 +29,16 @@ WORDINGS = [
     ("MIT", "permission granted free charge", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
     ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "apache 2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "apache 2.0", "Licensed under Apache 2.0."),
     ("GPL-2.0", "gnu general public 2", "This program is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "gnu general public 3", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "gnu lesser 3", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "gnu affero 3", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-2.0", "gnu general public 2", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "gnu general public 3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "gnu lesser 2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "gnu lesser 3", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "gnu affero 3", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "mozilla 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "redistribution source binary", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "cc by 4.0", "Licensed under CC BY 4.0."),
@@ -39,10 +48,31 @@ WORDINGS = [
     ("proprietary", "all rights reserved", "All rights reserved."),
 ]
 CANDIDATE = r"(?i)licen[sc]e|copyright|rights reserved|permission is hereby|redistribution and use|public domain"
+WORD = re.compile(r"(?!v[0-9])[a-z0-9]+(?:[.\-][a-z0-9]+)*", re.IGNORECASE | re.ASCII)
+SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.IGNORECASE)
 
 
 def words_of(text: str) -> list[str]:
-    return re.findall(r"[a-z0-9]+(?:[.\-][a-z0-9]+)*", text.lower())
+    return [w.lower() for w in WORD.findall(text)]
+
+
+def compressed_sizes(block: str, wording: str) -> tuple[int, int]:
+    """Compressed size of a block by itself and with the wording as a dictionary."""
+    import zstandard
+
+    data = block.encode(errors="replace")
+    dictionary = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return len(zstandard.ZstdCompressor(level=3).compress(data)), len(zstandard.ZstdCompressor(level=3, dict_data=dictionary).compress(data))
+
+
+def differences(known: list[str], given: list[str]) -> tuple[list[str], list[str]]:
+    """Words missing from ``known`` and words added to it."""
+    missing, added = [], []
+    for change, a, b, c, d in difflib.SequenceMatcher(None, known, given, autojunk=False).get_opcodes():
+        if change != "equal":
+            missing += known[a:b]
+            added += given[c:d]
+    return missing, added
 
 
 def recognise(block: str, wordings=WORDINGS, most_changed: float = 0.4) -> tuple[str, float, list[str], list[str]] | None:
@@ -50,14 +80,10 @@ def recognise(block: str, wordings=WORDINGS, most_changed: float = 0.4) -> tuple
 
     Wordings are tried in the order of their savings until one is confirmed.
     """
-    import zstandard
-
-    data = block.encode()
-    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
     ranked = []
     for k, (_, _, wording) in enumerate(wordings):
-        dictionary = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        ranked.append((1 - len(zstandard.ZstdCompressor(level=3, dict_data=dictionary).compress(data)) / alone, -k))
+        alone, helped = compressed_sizes(block, wording)
+        ranked.append((1 - helped / alone, -k))
     given = words_of(block)
     for saved, k in sorted(ranked, reverse=True):
         name, naming, wording = wordings[-k]
@@ -66,32 +92,105 @@ def recognise(block: str, wordings=WORDINGS, most_changed: float = 0.4) -> tuple
             break
         if not set(naming.split()) <= set(given):
             continue
-        missing, added = [], []
-        for change, a, b, c, d in difflib.SequenceMatcher(None, known, given, autojunk=False).get_opcodes():
-            if change != "equal":
-                missing += known[a:b]
-                added += given[c:d]
+        missing, added = differences(known, given)
         if max(len(missing), len(added)) <= most_changed * len(known):
             return name, saved, missing, added
     return None
 
 
+def nearest_stretch(known: tuple[str, ...], naming: frozenset[str], given: tuple[str, ...], budget: int) -> tuple[int, int] | None:
+    """Start and end of the part of ``given`` with the fewest changed words from ``known``; None above the budget.
+
+    The words in ``naming`` must not change.
+    """
+    if len(set(known) - set(given)) > budget or not naming <= set(given):
+        return None
+    row = [(0, j) for j in range(len(given) + 1)]
+    for word in known:
+        change = budget + 1 if word in naming else 1
+        after = [(row[0][0] + change, row[0][1])]
+        for j, other in enumerate(given):
+            kept = row[j][0] + (0 if word == other else change), row[j][1]
+            after.append(min(kept, (row[j + 1][0] + change, row[j + 1][1]), (after[j][0] + 1, after[j][1])))
+        row = after
+    changed, end = min((cost, j) for j, (cost, _) in enumerate(row))
+    return (row[end][1], end) if changed <= budget else None
+
+
+class Recogniser:
+    """Finds the notices of whole texts and remembers what it has compared."""
+
+    def __init__(self, wordings=WORDINGS, most_changed: float = 0.3):
+        self.wordings = []
+        for name, naming, wording in wordings:
+            known, naming = tuple(words_of(wording)), naming.split()
+            self.wordings.append((name, naming[0], known.index(naming[0]), frozenset(naming), known, int(most_changed * len(known)), wording))
+        self.line = lru_cache(100_000)(recognise)
+        self.nearest = lru_cache(100_000)(nearest_stretch)
+        self.sizes = lru_cache(100_000)(compressed_sizes)
+
+    def stretches(self, text: str) -> Iterator[tuple[int, int, int, tuple]]:
+        """(bytes saved, start, end, notice) of the stretches near to a wording; they may overlap."""
+        spans = [m.span() for m in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        places: dict[str, list[int]] = {anchor: [] for _, anchor, *_ in self.wordings}
+        for i, word in enumerate(words):
+            if word in places:
+                places[word].append(i)
+        for name, anchor, before, naming, known, budget, wording in self.wordings:
+            for at in places[anchor]:
+                # a stretch within the budget that has the naming word lies in this window
+                low = max(at - before - budget, 0)
+                window = tuple(words[low:at + len(known) - before + budget])
+                if found := self.nearest(known, naming, window, budget):
+                    first, last = low + found[0], low + found[1] - 1
+                    start, end = spans[first][0], spans[last][1]
+                    while end < len(text) and not text[end].isalnum() and not text[end].isspace():
+                        end += 1
+                    alone, helped = self.sizes(" ".join(text[start:end].split()), wording)
+                    if helped < alone:
+                        yield alone - helped, start, end, (name, 1 - helped / alone, *differences(list(known), words[first:last + 1]))
+
+    def notices(self, text: str) -> list[tuple[int, str, float, list[str], list[str]]]:
+        """(line, license, saved, missing, added) of every notice, in the order of the text."""
+        taken: list[tuple[int, int]] = []
+        found: list[tuple[int, tuple]] = []
+
+        def free(start: int, end: int) -> bool:
+            i = bisect.bisect(taken, (start, end))
+            return (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or end <= taken[i][0])
+
+        for tag in SPDX_TAG.finditer(text):
+            alone, helped = self.sizes(tag[0], f"SPDX-License-Identifier: {tag[1]}")
+            names = re.sub(r"(?i)\sWITH\s+\S+|[()]", " ", tag[1])
+            for name in dict.fromkeys(re.sub(r"(?i)(-only|-or-later|\+)?\.?$", "", n) for n in re.split(r"(?i)\s+(?:AND|OR)\s+", names.strip())):
+                found.append((tag.start(), (name, 1 - helped / alone, [], [])))
+            taken.append(tag.span())
+        for _, start, end, notice in sorted(self.stretches(text), key=lambda s: (-s[0], s[1])):
+            if free(start, end):
+                found.append((start, notice))
+                bisect.insort(taken, (start, end))
+        start, starts = 0, []
+        for line in text.split("\n"):
+            starts.append(start)
+            if re.search(CANDIDATE, line) and free(start, start + len(line)) and (notice := self.line(line)):
+                found.append((start, notice))
+            start += len(line) + 1
+        return [(bisect.bisect(starts, at) - 1, *notice) for at, notice in sorted(found, key=lambda f: f[0])]
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    candidate, known = re.compile(CANDIDATE), lru_cache(100_000)(recognise)
+    recogniser = Recogniser()
     schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int64()), ("license", pa.string()), ("saved", pa.float64()), ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string()))])
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            for number, line in enumerate(text.as_py().split("\n")):
-                if candidate.search(line) and (found := known(line)):
-                    rows.append((doc_id, number, *found))
+        rows = [(doc_id, *notice) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")) for notice in recogniser.notices(text.as_py())]
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 6, schema)], schema=schema)
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """Every line of a document that is a known license notice.
+    """Every known license notice in a document: a line of its own, part of a line, or wrapped over several.
 
-    Returns ``doc_id``, ``line`` (from 0), ``license``, ``saved`` (share of the compressed size saved by the wording) and the words ``missing`` from
+    Returns ``doc_id``, ``line`` (from 0, where the notice starts), ``license``, ``saved`` (share of the compressed size saved by the wording) and the words ``missing`` from
     the known wording and ``added`` to it. Documents without a notice, and null or empty texts, have no row. Repeated
     rows are each reported, rows without ``doc_id`` with a null one.
     """

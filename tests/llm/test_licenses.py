@@ -1,4 +1,4 @@
-from civicspark.llm.licenses import WORDINGS, license_notices, recognise
+from civicspark.llm.licenses import WORDINGS, Recogniser, license_notices, recognise
 from tests.llm.corpus import documents
 
 
@@ -12,6 +12,30 @@ def test_every_wording_is_recognised_with_small_changes():
     assert recognise("A driving license costs more than it did last year, says the mayor.") is None
 
 
+def test_notices_inside_paragraphs_and_over_line_breaks_are_found():
+    found = lambda text: [(line, name) for line, name, *_ in Recogniser().notices(text)]
+    assert found("This package is released under the MIT License and maintained by volunteers.") == [(0, "MIT")]
+    assert found("""Copyright 2020 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""") == [(2, "MIT")]
+    assert found("""Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""") == [(0, "BSD-3-Clause")]
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    for kind, version, name in [("", "2", "GPL-2.0"), ("", "3", "GPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Lesser ", "3", "LGPL-3.0"), ("Affero ", "3", "AGPL-3.0")]:
+        assert found(header.format(kind, version)) == [(1, name)]
+    assert found("x = 1\n// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Linux-syscall-note)\n") == [(1, "MIT"), (1, "GPL-2.0")]
+    assert found("# SPDX-License-Identifier: ISC") == [(0, "ISC")]
+    assert found("All rights reserved. The data are licensed under CC BY 4.0. Ask us.") == [(0, "proprietary"), (0, "CC-BY-4.0")]
+    assert found("Many people compare the MIT License with others before they choose a license.") == []
+
+
 def test_notices_are_reported_by_line(spark):
     docs = documents(spark, ["first\nReleased under the MIT License.\nlast", None, "", "no notice", (None, "Licensed under CC BY-NC 4.0."), "All rights reserved.\nLicensed under the Apache License, Version 2.0."]) \
         .withColumnRenamed("lang", "license")
