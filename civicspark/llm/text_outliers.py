@@ -118,7 +118,7 @@ def _estimates(core: DataFrame, widen: float) -> DataFrame:
     return found.select("pool", *[f"_m{i}" for i in range(len(VECTOR))], *factor)
 
 
-def outlier_distances(vectors: DataFrame, core_share: float = 0.75, steps: int = 4, least_rows: int = 100) -> DataFrame:
+def outlier_distances(vectors: DataFrame, core_share: float = 0.5, steps: int = 4, least_rows: int = 100) -> DataFrame:
     """Add ``distance``, the squared robust Mahalanobis distance of each row from its pool.
 
     ``vectors`` has the columns of ``VECTOR``, ``lang`` and ``source``. Languages and sources with fewer than

@@ -46,6 +46,14 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert text_outliers.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_junk_is_found_where_it_makes_up_much_of_a_source(spark):
+    rng = random.Random(8)
+    junk = lambda: " ".join(w + "%%|" * (rng.random() < 0.7) for w in prose(rng, rng.randint(40, 200)).split())
+    docs = documents(spark, [prose(rng, rng.randint(40, 300)) for _ in range(240)] + [junk() for _ in range(160)])
+    kept = {r.doc_id for r in text_outliers.drop_outliers(docs).collect()}
+    assert not kept & set(range(240, 400)) and len(kept) >= 236
+
+
 def test_quality_is_learned_and_holds_for_documents_not_learned_from(spark):
     rng = random.Random(9)
     good = lambda: "\n".join(prose(rng, rng.randint(3, 20)).capitalize() + "." for _ in range(rng.randint(1, 8)))
