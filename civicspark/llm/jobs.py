@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.llm import decontaminate, kneser_ney, licenses, line_quality, packing, records, sharding, simhash, text_outliers
+from civicspark.llm import decontaminate, kneser_ney, licenses, line_quality, line_runs, packing, records, sharding, simhash, text_outliers
 from civicspark.llm.text import read_corpus
 from civicspark.llm.tokens import vocabulary_path
 
@@ -60,3 +60,9 @@ def run_license_notices(spark: SparkSession, root: str) -> DataFrame:
 def run_token_records(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts and checksums of every document, read back from record files."""
     return records.encode_to_records(read_corpus(spark, root, "documents"), vocabulary_path("word_bpe_49k.json", tokenizers), end_id=2)
+
+
+def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document before and after dropping those that recur across documents."""
+    cleaned = line_runs.drop_repeated_lines(read_corpus(spark, root, "documents"), min_chars=40, min_documents=5)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
