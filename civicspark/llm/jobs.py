@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.llm import decontaminate, kneser_ney, licenses, line_quality, line_runs, packing, records, sharding, simhash, text_outliers
+from civicspark.llm import decontaminate, kneser_ney, licenses, line_quality, line_runs, packing, phrases, records, sharding, simhash, text_outliers
 from civicspark.llm.text import read_corpus
 from civicspark.llm.tokens import vocabulary_path
 
@@ -66,3 +66,8 @@ def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of every document before and after dropping those that recur across documents."""
     cleaned = line_runs.drop_repeated_lines(read_corpus(spark, root, "documents"), min_chars=40, min_documents=5)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Word pairs and triples of every language that occur together more often than their parts suggest."""
+    return phrases.collocations(read_corpus(spark, root, "documents"), least=10, top=2000)
