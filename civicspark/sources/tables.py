@@ -45,6 +45,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("HoldingCompanyName", _S), ("StateAbbr", _S), ("GEOID10", _S), ("TechCode", _I),
         ("Consumer", _I), ("MaxAdDown", _D), ("MaxAdUp", _D), ("Business", _I), ("geometry", _S),
     ),
+    # one area that a provider says it covers; areas may overlap
+    "coverage_areas": _schema(
+        ("AreaId", _L), ("FRN", _S), ("ProviderName", _S), ("DBAName", _S), ("TechCode", _I), ("MaxAdDown", _D), ("MaxAdUp", _D), ("geometry", _S),
+    ),
     # daily epidemic counts per location; death counts arrive as text
     "epi_deaths": _schema(
         ("iso_code", _S), ("continent", _S), ("location", _S), ("date", T.DateType()),
