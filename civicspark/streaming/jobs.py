@@ -1,8 +1,13 @@
-"""Streaming jobs: served flags, rolling vaccinations and curated epidemic revisions."""
+"""Streaming jobs: served flags, rolling vaccinations and curated epidemic revisions.
+
+Every job consumes what has arrived, saves its progress and returns the current table. The next call on the same
+input goes on from there. A batch costs what it holds, not what is stored.
+"""
 
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +15,9 @@ from pyspark.sql import functions as F
 from civicspark.operators.relational import running_sum
 from civicspark.plans.coverage import CLASSES, SPEED_UNTESTED_TIER, TIERS, flag_columns, in_class, meets
 from civicspark.plans.epidemic import SERIES_KEYS, upsert_latest
-from civicspark.session import checkpoint_dir, unique_suffix
-from civicspark.sources.sinks import replace_table, warehouse_root
+from civicspark.session import checkpoint_dir
+from civicspark.sources.batch_log import BatchLog
+from civicspark.sources.sinks import warehouse_root
 from civicspark.sources.tables import SCHEMAS, read_table
 
 
@@ -28,23 +34,23 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(source_glob(root, name))
 
 
-def _checkpoint(spark: SparkSession, checkpoint: str | None, label: str) -> str:
-    return checkpoint or os.path.join(checkpoint_dir(spark), f"{label}-{unique_suffix()}")
+def progress_folder(spark: SparkSession, label: str, root: str) -> str:
+    """The folder of a job's progress and state for one input folder, the same on every call.
+
+    A catalog held in memory loses its tables with the application, so there the progress is the application's own too.
+    """
+    lasting = spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory"
+    owner = "" if lasting else spark.sparkContext.applicationId
+    return os.path.join(checkpoint_dir(spark), f"{label}-{zlib.crc32((root + owner).encode()):08x}")
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str, table: str) -> None:
-    """Run the stream until the available input is consumed, then make the caller's session see
-    the published table (batches run in a cloned session with its own relation cache)."""
-    query = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    spark = stream.sparkSession
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
+    """Feed all available input to ``sink``, batch by batch."""
+    stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def served_flag_state(offers: DataFrame, tiers=TIERS, classes=CLASSES) -> DataFrame:
-    """Per-location flags as a streaming aggregate; each flag only ever turns from NULL to 'Yes'."""
+    """Flags per location of some offers; with more offers a flag only ever turns from NULL to 'Yes'."""
     aggs = []
     for tier, down, up in tiers:
         speed_ok = F.lit(True) if tier == SPEED_UNTESTED_TIER else meets(down, up)
@@ -53,42 +59,38 @@ def served_flag_state(offers: DataFrame, tiers=TIERS, classes=CLASSES) -> DataFr
     return offers.groupBy("bsl_id").agg(*aggs)
 
 
-def stream_served_flags(spark: SparkSession, root: str, table: str = "served_flags_current", checkpoint: str | None = None,
-                        table_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Consume the offers stream, keep the per-location flag table current, and return the flags of
-    every known location (NULL flags where no offer has arrived).
-
-    Offers arrive for locations all over the table, so a batch touches nearly every part of it;
-    each batch therefore republishes the whole flag state (complete mode) in one atomic swap,
-    which is cheaper than reading and merging the stored table."""
-    state = served_flag_state(read_stream(spark, root, "bsl_offers", files_per_batch))
-    out_root = table_root or warehouse_root(spark)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, table, out_root)
+def stream_served_flags(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None, merge_after: int = 50) -> DataFrame:
+    """Consume newly arrived offers and return the flags of every known location (NULL where no offer has arrived).
 
-    _run(state, publish, _checkpoint(spark, checkpoint, "served-flags"), "complete", table)
-    locations = read_table(spark, root, "bsl_locations").select("bsl_id")
-    if not spark.catalog.tableExists(table):
+    Offers arrive for locations all over the table. Each batch adds the flags of its own offers to a log in the folder
+    ``state``, next to the stream's progress; a location's flags are the log's combined.
+    """
+    state = state or progress_folder(spark, "served-flags", root)
+    log = BatchLog(spark, os.path.join(state, "log"), ["bsl_id"], dict.fromkeys(flag_columns(), F.max), merge_after)
+    _run(read_stream(spark, root, "bsl_offers", files_per_batch), lambda offers, batch: log.append(served_flag_state(offers), batch), os.path.join(state, "progress"))
+    locations, flags = read_table(spark, root, "bsl_locations").select("bsl_id"), log.read()
+    if flags is None:
         return locations.select("bsl_id", *[F.lit(None).cast("string").alias(c) for c in flag_columns()])
-    return locations.join(spark.table(table), "bsl_id", "left").select("bsl_id", *flag_columns())
+    return locations.join(flags, "bsl_id", "left").select("bsl_id", *flag_columns())
 
 
-def stream_rolling_vaccinations(spark: SparkSession, root: str, table: str = "rolling_vaccinations_current",
-                                checkpoint: str | None = None, table_root: str | None = None,
-                                files_per_batch: int | None = None) -> DataFrame:
-    """Daily vaccinations per (location, date) kept in streaming state; each batch republishes the
-    daily table with running totals, so a late row for an early date updates every later total."""
-    daily = read_stream(spark, root, "epi_vaccinations", files_per_batch).groupBy("location", "date") \
-        .agg(F.sum("new_vaccinations").alias("daily_vaccinations"))
-    out_root = table_root or warehouse_root(spark)
+def stream_rolling_vaccinations(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None, merge_after: int = 50) -> DataFrame:
+    """Consume newly arrived vaccination rows and return daily and running totals per location.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.withColumn("running_vaccinations", running_sum("daily_vaccinations", ["location"], "date"))
-        replace_table(totals, table, out_root)
+    Each batch adds its daily sums to a log in the folder ``state``. Running totals are taken over the combined days, so a late row
+    for an early date shows in every later total without anything being rewritten.
+    """
+    state = state or progress_folder(spark, "rolling-vaccinations", root)
+    log = BatchLog(spark, os.path.join(state, "log"), ["location", "date"], {"daily_vaccinations": F.sum}, merge_after)
+
+    def add(rows: DataFrame, batch: int) -> None:
+        log.append(rows.groupBy("location", "date").agg(F.sum("new_vaccinations").alias("daily_vaccinations")), batch)
 
-    _run(daily, publish, _checkpoint(spark, checkpoint, "rolling-vaccinations"), "complete", table)
-    return spark.table(table).select("location", "date", "daily_vaccinations", "running_vaccinations")
+    _run(read_stream(spark, root, "epi_vaccinations", files_per_batch), add, os.path.join(state, "progress"))
+    daily = log.read()
+    if daily is None:
+        return spark.createDataFrame([], "location string, date date, daily_vaccinations bigint, running_vaccinations bigint")
+    return daily.withColumn("running_vaccinations", running_sum("daily_vaccinations", ["location"], "date"))
 
 
 def stream_epidemic_revisions(spark: SparkSession, root: str, table: str = "epidemic_series_current",
@@ -110,17 +112,20 @@ def stream_epidemic_revisions(spark: SparkSession, root: str, table: str = "epid
         rows = batch.select(*SERIES_KEYS, "_m.updated_at", *[F.col(f"_m.{c}").alias(c) for c in others]).select(*cols)
         upsert_latest(rows, table, out_root)
 
-    _run(latest, publish, _checkpoint(spark, checkpoint, "epidemic-revisions"), "update", table)
+    _run(latest, publish, checkpoint or progress_folder(spark, "epidemic-revisions", root), "update")
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], raw.schema)
+    spark.catalog.refreshTable(table)  # batches run in a session of their own
     return spark.table(table).select(*cols)
 
 
 def run_stream_served_flags(spark: SparkSession, root: str) -> DataFrame:
-    return stream_served_flags(spark, root, table=f"served_flags_{unique_suffix()}")
+    return stream_served_flags(spark, root)
 
 
 def run_stream_rolling_vaccinations(spark: SparkSession, root: str) -> DataFrame:
-    return stream_rolling_vaccinations(spark, root, table=f"rolling_vaccinations_{unique_suffix()}")
+    return stream_rolling_vaccinations(spark, root)
 
 
 def run_stream_epidemic_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return stream_epidemic_revisions(spark, root, table=f"epidemic_series_{unique_suffix()}")
+    return stream_epidemic_revisions(spark, root, table=f"streamed_epidemic_series_{zlib.crc32(root.encode()):08x}")
