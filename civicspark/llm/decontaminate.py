@@ -1,9 +1,10 @@
-"""Benchmark passages inside documents, found through shared character q-grams.
+"""Benchmark passages inside documents, also edited and shortened ones, found through shared character q-grams.
 
-A passage copied with at most k edits still shares at least ``m - q + 1 - k * q`` of the m-character item's q-grams, all
-on diagonals (place in the text minus place in the item) at most k apart. So shared q-grams are counted in
-overlapping diagonal bands, bands that reach the bound are kept, and a banded alignment decides. Nothing within the
-edit budget is missed. The benchmark is searched for in blocks of bounded size, and every document is read once for
+A stretch of STRETCH characters copied with at most k edits still shares at least ``STRETCH - q + 1 - k * q`` q-grams with the item, all
+on diagonals (place in the text minus place in the item) at most k apart. So shared q-grams are counted in overlapping
+diagonal bands, and bands that reach the bound for one edit are kept. There a banded alignment decides whether the text holds the
+whole item within its edit budget. So an edited copy is found if one stretch of it has at most one edit. Long items are
+also found by their pieces. The benchmark is searched for in blocks of bounded size, and every document is read once for
 each block, where it lies.
 """
 
@@ -23,7 +24,11 @@ from civicspark.llm.text import text_bytes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Q = 12
+Q = 8
+STRETCH = 28
+BAND = 8
+PIECE_BYTES = 256
+FULL_BUDGET_BYTES = 80
 FILTER_BITS = 22
 BYTES_AT_ONCE = 1 << 21
 BLOCK_BYTES = 8 << 20
@@ -40,12 +45,18 @@ def fold(text: bytes) -> bytes:
     return text.translate(FOLD)
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """A 64-bit code of the q characters from each place on."""
+def grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of q-grams and a 64-bit code of each. Of a repeated character or pair of characters only the first places count."""
+    if len(data) < Q:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     two = data[:-1].astype(np.uint16) | data[1:].astype(np.uint16) << np.uint16(8)
     four = two[:-2].astype(np.uint32) | two[2:].astype(np.uint32) << np.uint32(16)
-    first = four[:-8].astype(np.uint64) | four[4:-4].astype(np.uint64) << np.uint64(32)
-    return (first * np.uint64(0x9E3779B97F4A7C15)) ^ (four[8:].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    codes = (four[:-4].astype(np.uint64) | four[4:].astype(np.uint64) << np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    fresh = np.ones(len(codes), bool)
+    fresh[1:] &= codes[1:] != codes[:-1]
+    fresh[2:] &= codes[2:] != codes[:-2]
+    places = np.flatnonzero(fresh)
+    return places, codes[places]
 
 
 @dataclass
@@ -57,44 +68,44 @@ class Items:
     edit_share: float
 
     def __post_init__(self):
-        codes = [grams(np.frombuffer(t, np.uint8)) for t in self.texts]
+        found = [grams(np.frombuffer(t, np.uint8)) for t in self.texts]
         self.lengths = np.array([len(t) for t in self.texts])
-        self.budget = (self.lengths * self.edit_share).astype(int)
-        self.least = np.maximum(self.lengths - Q + 1 - self.budget * Q, 1)
-        every = np.concatenate(codes)
+        # short texts are alike by chance, so they may differ less
+        self.budget = (self.lengths * self.edit_share * np.minimum(1, self.lengths / FULL_BUDGET_BYTES)).astype(int)
+        self.least = np.maximum(np.minimum(STRETCH, self.lengths) - Q + 1 - Q * np.minimum(self.budget, 1), 1)
+        every = np.concatenate([codes for _, codes in found])
         order = np.argsort(every, kind="stable")
-        self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
-        self.place = np.concatenate([np.arange(len(c)) for c in codes])[order]
+        self.item = np.repeat(np.arange(len(found)), [len(c) for c, _ in found])[order]
+        self.place = np.concatenate([places for places, _ in found])[order]
         self.codes, self.first, self.times = np.unique(every[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.codes >> np.uint64(64 - FILTER_BITS)] = True
 
     def regions(self, data: np.ndarray) -> list[tuple[int, int, int]]:
         """(item, first diagonal, last diagonal) of all bands with enough shared q-grams."""
-        codes = grams(data)
-        at = np.flatnonzero(self.filter[codes >> np.uint64(64 - FILTER_BITS)])
-        found = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
-        same = self.codes[found] == codes[at]
+        at, codes = grams(data)
+        likely = self.filter[codes >> np.uint64(64 - FILTER_BITS)]
+        at, codes = at[likely], codes[likely]
+        found = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        same = self.codes[found] == codes
         at, found = at[same], found[same]
         if not len(at):
             return []
         times = self.times[found]
         entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item = self.item[entry]
-        width = self.budget[item] + 1
-        # two neighbouring bands always hold all diagonals of one copy; places start after the longest item
-        band = (np.repeat(at, times) - self.place[entry] + self.lengths.max()) // width
+        # two neighbouring bands always hold all diagonals of one stretch; places start after the longest item
+        band = (np.repeat(at, times) - self.place[entry] + self.lengths.max()) // BAND
         keys, counts = np.unique(item.astype(np.int64) << 40 | band, return_counts=True)
         after = np.r_[np.where(np.diff(keys) == 1, counts[1:], 0), 0]
         item, band = keys >> 40, keys & (1 << 40) - 1
         runs: list[tuple[int, int, int]] = []
         for i in np.flatnonzero(counts + after >= self.least[item]):
-            k, width = int(item[i]), int(self.budget[item[i]]) + 1
-            low = int(band[i]) * width - int(self.lengths.max())
-            if runs and runs[-1][0] == k and runs[-1][2] >= low - 1:
-                runs[-1] = (k, runs[-1][1], low + 2 * width - 1)
+            k, low = int(item[i]), int(band[i]) * BAND - int(self.lengths.max())
+            if runs and runs[-1][0] == k and runs[-1][2] + self.budget[k] >= low:  # stretches of one copy, shifted by edits between them
+                runs[-1] = (k, runs[-1][1], low + 2 * BAND - 1)
             else:
-                runs.append((k, low, low + 2 * width - 1))
+                runs.append((k, low, low + 2 * BAND - 1))
         return runs
 
 
@@ -177,15 +188,23 @@ def _search(items: Items):
     return search
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, least_bytes: int = 40) -> DataFrame:
-    """Every copy of a benchmark item in a document, with edits to at most ``edit_share`` of the item's bytes.
+def pieces_of(item: bytes) -> list[bytes]:
+    """A long item's overlapping pieces; a short one as it is. Pieces don't end within a character."""
+    if len(item) <= 2 * PIECE_BYTES:
+        return [item]
+    cuts = [next(i for i in range(low, -1, -1) if item[i] & 0xC0 != 0x80) for low in range(0, len(item) - PIECE_BYTES // 2, PIECE_BYTES // 2)] + [len(item)]
+    return [item[low:high] for low, high in zip(cuts, [*cuts[2:], len(item)])][:len(cuts) - 2]
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.25) -> DataFrame:
+    """Every copy of a benchmark item in a document, with edits to at most ``edit_share`` of the item's bytes (fewer for items under 80).
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (characters of the document's text) and ``edits``. Case and kinds of white
-    space don't count as edits. Items of fewer than ``least_bytes`` bytes say too little to prove a copy and are left
-    out, as are null ones. Null and empty texts hold no item. Repeated rows are each searched, and rows without ``doc_id``
-    are reported with a null one.
+    space don't count as edits. An item of over 512 bytes is found by its pieces of about 256, one row each. Items
+    of fewer than eight bytes, null ones among them, are in texts of every kind and are not looked for. Null and empty texts hold no item.
+    Repeated rows are each searched, and rows without ``doc_id`` are reported with a null one.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_bytes().alias("text")).filter(F.octet_length("text") >= least_bytes)
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_bytes().alias("text")).filter(F.octet_length("text") >= Q)
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first().bytes
     blocks = -(-size // BLOCK_BYTES)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
@@ -193,7 +212,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if own:
-            known = Items([r.item_id for r in own], [fold(bytes(r.text)) for r in own], edit_share)
+            parts = [(r.item_id, piece) for r in own for piece in pieces_of(fold(bytes(r.text)))]
+            known = Items([k for k, _ in parts], [piece for _, piece in parts], edit_share)
             found = found.unionByName(rows.mapInArrow(_search(known), found.schema))
     return found
 

@@ -39,34 +39,69 @@ def test_folding_lowers_all_letters_and_keeps_places():
     assert found == [(0, 0, 5, 5 + len(item.encode()), 0)]
 
 
-def test_finds_every_copy_within_the_budget_and_no_other(spark):
+def runs(text, size):
+    return {text[i:i + size] for i in range(len(text) - size + 1)}
+
+
+def test_finds_edited_copies_and_nothing_else(spark):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choice("abcdeéoth") for _ in range(rng.randint(2, 8))) for _ in range(60)]
     prose = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     items = [prose(rng.randint(12, 40)) for _ in range(12)] + ["tiny"]
-    texts, planted = [], set()
+    texts = []
     for i in range(150):
         parts = [prose(rng.randint(0, 80))]
         if i % 2:
-            k = rng.randrange(12)
-            size = len(items[k].encode())
-            edits = rng.choice([0, 0, int(size * 0.05), int(size * 0.3)])
-            parts.append(changed(rng, items[k], edits))
-            parts.append(prose(rng.randint(0, 30)))
+            copy = items[rng.randrange(12)]
+            parts += [changed(rng, copy, rng.choice([0, 0, int(len(copy) * 0.05), int(len(copy) * 0.3)])), prose(rng.randint(0, 30))]
         texts.append("\n".join(parts).title() if i % 5 == 0 else " ".join(parts))
     fold = lambda t: decontaminate.fold(t.encode())
+    allowed, certain = set(), set()
     for i, text in enumerate(texts):
         for k, item in enumerate(items[:12]):
-            if edit_distance_inside(fold(item), fold(text)) <= int(len(item.encode()) * 0.05):
-                planted.add((i, k))
+            size = len(item.encode())
+            if edit_distance_inside(fold(item), fold(text)) <= int(size * 0.25 * min(1, size / 80)):
+                allowed.add((i, k))
+                if runs(fold(item), 28) & runs(fold(text), 28):
+                    certain.add((i, k))
     bench = spark.createDataFrame([*enumerate(items), (50, None)], "item_id long, text string")
     docs = documents(spark, [*texts, None, "", items[0]]).withColumnRenamed("lang", "item_id")
     rows = decontaminate.benchmark_passages(docs, bench).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == planted | {(152, 0)}
+    found = {(r.doc_id, r.item_id) for r in rows}
+    assert certain | {(152, 0)} <= found <= allowed | {(152, 0)} and len(certain) > 50
     for r in rows:
         if r.edits == 0:
             assert fold(([*texts, None, "", items[0]])[r.doc_id][r.start:r.end]) == fold(items[r.item_id])
     kept = decontaminate.drop_contaminated(docs, bench)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(153)) - {i for i, _ in planted} - {152}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(153)) - {i for i, _ in found}
     assert decontaminate.benchmark_passages(docs, bench.limit(0)).count() == 0
     assert decontaminate.benchmark_passages(docs.limit(0), bench).count() == 0
+
+
+def test_copies_with_other_words_or_without_their_end():
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdeéoth") for _ in range(rng.randint(2, 9)))
+    items = [" ".join(word() for _ in range(rng.randint(14, 60))) for _ in range(60)] + [" ".join(word() for _ in range(400))]
+    parts = [(k, p) for k, item in enumerate(items) for p in decontaminate.pieces_of(item.encode())]
+    known = decontaminate.Items([k for k, _ in parts], [p for _, p in parts], 0.25)
+    found = lambda text, k: any(known.ids[i] == k for _, i, *_ in decontaminate.find_items(known, [b"before " + text.encode() + b" after"]))
+    replaced = short = half = 0
+    for k, item in enumerate(items):
+        words = item.split()
+        short += found(" ".join(words[:-len(words) // 10]), k)
+        for i in rng.sample(range(len(words)), 3):
+            words[i] = word()
+        replaced += found(" ".join(words), k)
+    assert replaced >= 55 and short == len(items)
+    assert found(" ".join(items[-1].split()[100:250]), 60)  # a long item is found by a part of it
+    assert not found(" ".join(word() for _ in range(500)), 60)
+
+
+def test_blanks_of_repeated_characters_take_little_memory():
+    import tracemalloc
+
+    items = decontaminate.Items(list(range(20)), [f"name of thing {i}: {'_' * 40} and {'. ' * 30}".encode() for i in range(20)], 0.25)
+    tracemalloc.start()
+    decontaminate.find_items(items, [b"_" * 20000 + b". " * 10000])
+    assert tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
