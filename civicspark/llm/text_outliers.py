@@ -21,6 +21,8 @@ from civicspark.session import Scratch
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 VECTOR = ["symbols", "same_lines", "same_words", "word_length"]
+PAIRS = [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
+BROADCAST_POOLS = 20_000  # estimates of so many sources take about 10 MB
 # Differences smaller than these are ordinary in any text; they keep a covariance from collapsing when most
 # documents of a source have the same value, such as no symbols at all.
 LEAST_SPREAD = {"symbols": 0.04, "same_lines": 0.12, "same_words": 0.12, "word_length": 0.08}
@@ -105,46 +107,55 @@ def _distance(centred: list[Column], covariance: dict[tuple[int, int], Column])
     return factor, total
 
 
-def _estimates(core: DataFrame, widen: float) -> DataFrame:
-    """Mean and widened covariance of each pool's core rows, as the factor ``_f`` and centre ``_m``."""
-    means = [F.avg(c).alias(f"_m{i}") for i, c in enumerate(VECTOR)]
-    pairs = [(i, j) for i in range(len(VECTOR)) for j in range(i + 1)]
-    products = [F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"_c{i}{j}") for i, j in pairs]
-    found = core.groupBy("pool").agg(*means, *products)
-    covariance = {(i, j): widen * F.col(f"_c{i}{j}") + (LEAST_SPREAD[VECTOR[i]] ** 2 if i == j else 0.0) for i, j in pairs}
-    factor, _ = _distance([F.lit(0.0)] * len(VECTOR), covariance)
-    for name, value in factor.items():
-        found = found.withColumn(name, value)
-    return found.select("pool", *[f"_m{i}" for i in range(len(VECTOR))], *factor)
+def _moments(core: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Mean and covariance of each group's core rows."""
+    means = [F.avg(c).alias(f"{prefix}m{i}") for i, c in enumerate(VECTOR)]
+    products = [F.covar_pop(VECTOR[i], VECTOR[j]).alias(f"{prefix}c{i}{j}") for i, j in PAIRS]
+    return core.groupBy(key).agg(*means, *products)
 
 
-def outlier_distances(vectors: DataFrame, core_share: float = 0.5, steps: int = 4, least_rows: int = 100) -> DataFrame:
-    """Add ``distance``, the squared robust Mahalanobis distance of each row from its pool.
+def _drawn(name: str) -> Column:
+    """A source's own estimate, drawn towards that of its language by the weight of its rows."""
+    return F.col("_weight") * F.col(f"_own_{name}") + (1 - F.col("_weight")) * F.col(f"_all_{name}")
 
-    ``vectors`` has the columns of ``VECTOR``, ``lang`` and ``source``. Languages and sources with fewer than
-    ``least_rows`` rows share the pool of their language, as their own covariance would be noise.
+
+def outlier_distances(vectors: DataFrame, core_share: float = 0.5, steps: int = 4, equal_rows: int = 25) -> DataFrame:
+    """Add ``distance``, the squared robust Mahalanobis distance of each row from its language and source.
+
+    ``vectors`` has the columns of ``VECTOR``, ``lang`` and ``source``. Every source has estimates of its own, drawn towards those of
+    its language. The fewer rows a source has, the more its language counts; at ``equal_rows`` both count the same.
     """
     scratch = Scratch(vectors.sparkSession, "outliers")
-    own = F.struct("lang", "source")
-    sizes = vectors.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("_rows")).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "_rows")
-    rows = vectors.join(sizes, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("pool", F.when(F.col("_rows") >= least_rows, F.to_json(own)).otherwise(F.to_json(F.struct("lang")))).drop("_lang", "_source", "_rows")
-    rows = scratch.keep(rows)
-    medians = rows.groupBy("pool").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"_m{i}") for i, c in enumerate(VECTOR)])
+    rows = scratch.keep(vectors.withColumns({"pool": F.to_json(F.struct("lang", "source")), "_lang": F.to_json(F.struct("lang"))}))
+    medians = lambda prefix: [F.percentile_approx(c, 0.5, 1000).alias(f"{prefix}m{i}") for i, c in enumerate(VECTOR)]
+    weights = rows.groupBy("pool", "_lang").agg((F.count(F.lit(1)) / (F.count(F.lit(1)) + equal_rows)).alias("_weight"), *medians("_own_")) \
+        .join(rows.groupBy("_lang").agg(*medians("_all_")), "_lang")
+    pools = scratch.keep(weights.select("pool", "_lang", "_weight", *[_drawn(f"m{i}").alias(f"_m{i}") for i in range(len(VECTOR))]))
+    few = pools.count() <= BROADCAST_POOLS
+    # a source may hold a third of all rows: its estimates go to the rows where they lie, unless there are very many sources
+    attach = lambda table, found: table.join(F.broadcast(found) if few else found, "pool")
     away = F.lit(0.0)
     for i, c in enumerate(VECTOR):
         away = away + F.pow((F.col(c) - F.col(f"_m{i}")) / LEAST_SPREAD[c], 2)
-    measured = rows.join(medians, "pool").select(*rows.columns, away.alias("distance"))
+    measured = attach(rows, pools.drop("_lang")).select(*rows.columns, away.alias("distance"))
     # covariance of the closest share of a normal distribution is too small by this factor
     inner = chi_square_bound(core_share, len(VECTOR))
     widen = core_share / chi_square_share(inner, len(VECTOR) + 2)
+    covariance = {(i, j): widen * _drawn(f"c{i}{j}") + (LEAST_SPREAD[VECTOR[i]] ** 2 if i == j else 0.0) for i, j in PAIRS}
     for _ in range(steps):
         measured = scratch.keep(measured)
-        bounds = measured.groupBy("pool").agg(F.percentile_approx("distance", core_share, 1000).alias("_bound"))
-        found = _estimates(measured.join(bounds, "pool").filter("distance <= _bound"), widen)
-        _, distance = _distance([F.col(c) - F.col(f"_m{i}") for i, c in enumerate(VECTOR)], {(i, j): F.lit(0.0) for i in range(len(VECTOR)) for j in range(i + 1)})
-        measured = measured.drop("distance").join(found, "pool").select(*rows.columns, distance.alias("distance"))
-    return measured
+        closest = F.percentile_approx("distance", core_share, 1000)
+        bounds = measured.groupBy("pool", "_lang").agg(closest.alias("_own_bound")).join(measured.groupBy("_lang").agg(closest.alias("_all_bound")), "_lang")
+        near = attach(measured, bounds.drop("_lang"))
+        found = pools.select("pool", "_lang", "_weight").join(_moments(near.filter("distance <= _own_bound"), "pool", "_own_"), "pool") \
+            .join(_moments(near.filter("distance <= _all_bound"), "_lang", "_all_"), "_lang")
+        factor, _ = _distance([F.lit(0.0)] * len(VECTOR), covariance)
+        for name, value in factor.items():
+            found = found.withColumn(name, value)
+        found = scratch.keep(found.select("pool", *[_drawn(f"m{i}").alias(f"_m{i}") for i in range(len(VECTOR))], *factor))
+        _, distance = _distance([F.col(c) - F.col(f"_m{i}") for i, c in enumerate(VECTOR)], {(i, j): F.lit(0.0) for i, j in PAIRS})
+        measured = attach(measured.drop("distance"), found).select(*rows.columns, distance.alias("distance"))
+    return measured.drop("pool", "_lang")
 
 
 def judge_documents(docs: DataFrame, confidence: float = 0.99999) -> DataFrame:
