@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from civicspark.llm.text import text_bytes
 from civicspark.operators.graph import connected_components, forest
-from civicspark.session import Scratch
+from civicspark.session import Scratch, unique_suffix
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -193,5 +193,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
     later = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text")) \
-        .dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    look = f"look_{unique_suffix()}"  # a name that no column has
+    return docs.join(later, "doc_id", "left_anti").withColumn(look, F.xxhash64("text")).dropDuplicates(["doc_id", look]).select(*docs.columns)

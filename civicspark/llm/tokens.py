@@ -39,8 +39,8 @@ class WordEncoder:
 
     The tokenizers handled split texts at white space before merging, so the ids of a text are the ids
     of its words in a row. Words are remembered, and plain ones (letters up to U+00FF, then punctuation) go
-    straight to the merging step. Texts with unusual white space are encoded whole. Ids of special tokens are never
-    produced from text that looks like them.
+    straight to the merging step. Texts with unusual white space are encoded whole, as are those that spell a special token, which
+    the tokenizer then gives its own id.
     """
 
     def __init__(self, path: str):
@@ -48,7 +48,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE)
         self.model = self.tokenizer.model
         self.drops_space = self.tokenizer.encode(" a", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
         self.letters = {chr(b): c for b, c in byte_letters().items()}
@@ -89,7 +89,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of one text in the vocabulary's smallest width."""
-        if OTHER_SPACE.search(text):
+        if OTHER_SPACE.search(text) or self.special.search(text):
             return np.frombuffer(self._whole(text), self.width)
         words = text.split() if self.drops_space else PIECE.findall(text)
         try:

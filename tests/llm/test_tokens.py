@@ -12,13 +12,12 @@ from civicspark.llm import files, packing, records
 from civicspark.llm.tokens import WordEncoder, vocabulary_path
 from tests.llm.corpus import documents
 
-TEXTS = ["", " ", "\n", "Hello  world\n\n next", "élan naïve ŒUVRÉ ß µ", "a\xa0b c", "<|endoftext|> <|startoftext|> x", "don't I'LL 12 345 ~~ ab12cd", "tab\t tab  ",
+TEXTS = ["", " ", "\n", "Hello  world\n\n next", "élan naïve ŒUVRÉ ß µ", "a\xa0b c", "<|endoftext|> <|startoftext|> x", "end<|EndOfText|>", "don't I'LL 12 345 ~~ ab12cd", "tab\t tab  ",
          "İstanbul ΑΣ word gap", "x" * 5000, "日本語 テキスト and more", "é äb", None, "same same", "same same"]
 
 
 def whole(name, text):
     t = Tokenizer.from_file(vocabulary_path(name))
-    t.encode_special_tokens = True
     return t.encode(text or "", add_special_tokens=False).ids
 
 
