@@ -172,6 +172,37 @@ def vaccination_view(deaths: DataFrame, vaccinations: DataFrame, name: str = "Pe
     return deaths.sparkSession.table(name)
 
 
+COUNTRY_STATUS = """
+WITH days AS (
+  SELECT location, date, max(named_struct('at', updated_at, 'v', population)).v AS population, max(named_struct('at', updated_at, 'v', total_cases)).v AS total_cases,
+    max(named_struct('at', updated_at, 'v', IF(trim(total_deaths) RLIKE '^-?[0-9]+$', try_cast(trim(total_deaths) AS BIGINT), NULL))).v AS total_deaths,
+    max(named_struct('at', updated_at, 'v', coalesce(rtrim(continent) <> '', false))).v AS in_country
+  FROM {deaths} GROUP BY location, date),
+countries AS (
+  SELECT location, max(date) AS date, max(population) AS population, max_by(total_cases, date) FILTER (WHERE total_cases IS NOT NULL) AS total_cases,
+    max_by(total_deaths, date) FILTER (WHERE total_deaths IS NOT NULL) AS total_deaths
+  FROM days GROUP BY location HAVING max(in_country)),
+vaccinated AS (
+  SELECT v.location, max(named_struct('date', v.date, 'v', v.people_fully_vaccinated)).v AS people_fully_vaccinated
+  FROM {vaccinations} v JOIN countries c ON v.location = c.location AND v.date <= c.date WHERE v.people_fully_vaccinated IS NOT NULL GROUP BY v.location)
+SELECT location, date, population, total_cases, total_deaths, people_fully_vaccinated,
+  try_divide(CAST(people_fully_vaccinated AS DOUBLE), CAST(population AS DOUBLE)) * 100 AS share_fully,
+  coalesce(try_divide(CAST(total_deaths AS DOUBLE), total_cases), 0D) * 100 AS DeathPercentage
+FROM countries LEFT JOIN vaccinated USING (location)
+"""
+
+
+def country_status_view(spark: SparkSession, deaths_table: str, vaccinations_table: str, name: str) -> DataFrame:
+    """Publish each country's current state as a lasting view over two stored tables.
+
+    The view is part of the catalog, so later sessions find it, and it is worked out anew at every reading, so rows
+    added to the tables show without publishing again. A country's values are those of its last day in :func:`daily_country_panel`.
+    """
+    query = COUNTRY_STATUS.format(deaths=deaths_table, vaccinations=vaccinations_table)
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+    return spark.table(name)
+
+
 def latest_revisions(deaths: DataFrame) -> DataFrame:
     """One row per (location, date): the revision with the greatest ``updated_at``."""
     return latest_per_key(deaths, SERIES_KEYS, "updated_at")
@@ -354,6 +385,15 @@ def run_vaccination_view(spark: SparkSession, root: str, name: str = "PercentPop
     return vaccination_view(*_both(spark, root), name=name)
 
 
+def run_country_status_view(spark: SparkSession, root: str, name: str | None = None, table_root: str | None = None) -> DataFrame:
+    """Store both series as tables and publish the view over them, by default under a name of its own per input folder."""
+    name = name or f"country_status_{zlib.crc32(root.encode()):08x}"
+    deaths, vaccinations = _both(spark, root)
+    replace_table(deaths, f"{name}_deaths", table_root)
+    replace_table(vaccinations, f"{name}_vaccinations", table_root)
+    return country_status_view(spark, f"{name}_deaths", f"{name}_vaccinations", name)
+
+
 def run_latest_epidemic_revisions(spark: SparkSession, root: str, table: str | None = None,
                                   table_root: str | None = None) -> DataFrame:
     """Upsert the daily rows into a curated table, by default one per input folder, and return it."""

@@ -13,14 +13,16 @@ providers on the driver.
 from __future__ import annotations
 
 import datetime
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.functions.geometry import is_valid_wkt, parse_wkt, shape_area, shape_bounds, shape_points, shape_rings
-from civicspark.functions.text import dataset_name, layer_name, sanitize_name
-from civicspark.functions.geometry import parse_wkt
+from civicspark.functions.text import layer_name, sanitize_name
 from civicspark.operators.dissolve import SCALE_DIGITS, components, dissolve, ring_edges
+from civicspark.plans.publishing import dataset_tables, publish_state, published_layers, scan_layers
 from civicspark.sources.sinks import replace_table, warehouse_root, write_quarantine
 from civicspark.sources.tables import SCHEMAS, conform, read_table
 from civicspark.session import table_path
@@ -226,10 +228,10 @@ def conform_footprints(footprints: DataFrame, template: DataFrame) -> DataFrame:
 
 
 def process_filings(filings: DataFrame, template: DataFrame, state: str = "AR", date: str = "12.2020",
-                    out_root: str | None = None, publish_to: str | None = None) -> DataFrame:
+                    out_root: str | None = None, publish_to: str | None = None, datasets: str = "published") -> DataFrame:
     """The whole job. Returns one row per (TECH, layer): the raw trade names sharing the layer, its
-    footprints and its distinct blocks. With ``out_root`` the layers are stored; with
-    ``publish_to`` the finished layers are also copied into one dataset per technology."""
+    footprints and its distinct blocks. With ``out_root`` the layers are stored; with ``publish_to`` the finished layers are
+    also put into one dataset per technology, which all states share (``publishing``)."""
     spark = filings.sparkSession
     offers = kept_offers(filings).withColumn("layer", layer_name(F.lit(state), "DBAName", "TECH", F.lit(date)))
     if out_root:
@@ -241,14 +243,14 @@ def process_filings(filings: DataFrame, template: DataFrame, state: str = "AR",
         .withColumn("layer", layer_name(F.lit(state), "PRVDER_DBA", "TECH", F.lit(date)))
     if out_root:
         conformed = replace_table(conformed, f"filings_{state}_footprints", out_root, partition_by=["TECH", "layer"])
-        if publish_to:
-            replace_table(conformed.withColumn("dataset", dataset_name("TECH")), f"filings_{state}_published",
-                          publish_to, partition_by=["dataset", "layer"])
     per_layer = offers.groupBy("TECH", "layer").agg(
         F.array_sort(F.collect_set("DBAName")).alias("dba_names"), F.count_distinct("GEOID10").alias("blocks"))
     counts = conformed.groupBy("TECH", "layer").agg(F.count(F.lit(1)).alias("footprints"))
-    return per_layer.join(counts, ["TECH", "layer"], "left").select(
+    layers = per_layer.join(counts, ["TECH", "layer"], "left").select(
         "TECH", "layer", "dba_names", F.coalesce("footprints", F.lit(0)).cast("bigint").alias("footprints"), "blocks")
+    if out_root and publish_to:
+        publish_state(conformed, layers, state, datasets, publish_to)
+    return layers
 
 
 def read_feature_layer(spark: SparkSession, path: str, srid: int = DEFAULT_SRID, quarantine_root: str | None = None,
@@ -384,6 +386,32 @@ def run_process_filings(spark: SparkSession, root: str, state: str = "AR", date:
     return process_filings(_filings(spark, root), template or default_template(spark), state, date, out_root or warehouse_root(spark), publish_to)
 
 
+def latest_of_all_states(spark: SparkSession, root: str) -> DataFrame:
+    """Block filings, and those of the states filed at several dates as of the latest one."""
+    snapshots = read_table(spark, root, "filing_snapshots")
+    latest = snapshots.join(snapshots.agg(F.max("FilingDate").alias("FilingDate")), "FilingDate", "left_semi")
+    filings = _filings(spark, root)
+    return filings.unionByName(latest.select(*filings.columns))
+
+
+def run_publish_by_tech(spark: SparkSession, root: str, datasets: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Process every state's filings and put its layers into the datasets, one per technology, that all states share."""
+    datasets, out_root = datasets or f"published_{zlib.crc32(root.encode()):08x}", out_root or warehouse_root(spark)
+    filings = latest_of_all_states(spark, root)
+    for row in filings.select("StateAbbr").distinct().orderBy("StateAbbr").collect():
+        own = filings.filter(F.col("StateAbbr") == row.StateAbbr)
+        process_filings(own, default_template(spark), row.StateAbbr, out_root=out_root, publish_to=out_root, datasets=datasets)
+    return published_layers(spark, datasets)
+
+
+def run_scan_layers(spark: SparkSession, root: str, suffix: str = "_122020", geometry_type: str | None = None) -> DataFrame:
+    """Published layers by the ending of their name and by geometry type. States are published first where none is yet."""
+    datasets = f"published_{zlib.crc32(root.encode()):08x}"
+    if not all(spark.catalog.tableExists(t) for t in dataset_tables(datasets).values()):
+        run_publish_by_tech(spark, root, datasets)
+    return scan_layers(spark, datasets, suffix, geometry_type)
+
+
 def run_read_feature_layer(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
     quarantine_root = quarantine_root or warehouse_root(spark)
     return feature_layer_report(read_feature_layer(spark, table_path(root, "block_filings"), quarantine_root=quarantine_root))

@@ -1,13 +1,15 @@
 """Writers that never expose a half-written result and never delete what they did not write.
 
 Every write goes to a fresh, run-scoped folder. A table is then pointed at that folder in one
-catalog operation, so readers see either the previous complete version or the new complete one.
+catalog operation, so readers see either the previous complete version or the new complete one. Partitioned tables are
+read through a view over their current version, as no single operation moves all partitions of a table.
 Earlier versions stay on disk for rollback; removing them is an operator's decision.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import time
 
 from pyspark.errors import AnalysisException
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 
 from civicspark.session import unique_suffix
 
+KEEP_VERSIONS = 86_400  # seconds for which the catalog knows an earlier version of a partitioned table
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -34,18 +38,27 @@ def run_folder(root: str, name: str) -> str:
 
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
-    """Register ``name`` as an external table over ``path``, replacing an earlier registration.
+    """Make ``name`` show the data in ``path``, replacing what it showed before.
 
-    An unpartitioned table of the same columns and types is moved in one catalog operation. Any other replacement is
-    first registered completely under a private name and then takes the old one's place; the old registration is
-    removed last. A managed table is never replaced, as dropping it would delete its files.
+    A table of the same columns and types is moved in one catalog operation, and so is the view that stands for a partitioned
+    table. A table of another layout is first registered completely under a private name and then takes the
+    old one's place. A managed table is never replaced, as dropping it would delete its files.
     """
     exists = spark.catalog.tableExists(name)
+    kind = spark.catalog.getTable(name).tableType if exists else None
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; replacing it would delete its data")
+    if partition_by:
+        version = _version_name(name)
+        _register(spark, version, path, schema, fmt, partition_by)
+        _show_version(spark, name, version, kind)
+        return
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {_quote(name)}")
+        exists = False
     if exists:
-        if spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table; replacing it would delete its data")
         layout = lambda fields: [(f.name, f.dataType) for f in fields]
-        if layout(spark.table(name).schema) == layout(schema) and not partition_by and not any(c.isPartition for c in spark.catalog.listColumns(name)):
+        if layout(spark.table(name).schema) == layout(schema):
             spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {_quote(name)}")
             return
@@ -58,6 +71,38 @@ def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
         spark.sql(f"DROP TABLE {_quote(old)}")  # external: its files stay
 
 
+def _version_name(name: str) -> str:
+    """A new private name for one version of a table, with the time it was made."""
+    *database, table = name.split(".")
+    return ".".join([*database, f"version_{int(time.time())}_{unique_suffix()}_{table}"])
+
+
+def _show_version(spark: SparkSession, name: str, version: str, kind: str | None) -> None:
+    """Let the view ``name`` show a version, and take versions out of the catalog that no reader can still be opening."""
+    query = f"SELECT * FROM {_quote(version)}"
+    if kind == "VIEW":
+        spark.sql(f"ALTER VIEW {_quote(name)} AS {query}")
+    else:
+        if kind:
+            spark.sql(f"DROP TABLE {_quote(name)}")  # external: its files stay
+        spark.sql(f"CREATE VIEW {_quote(name)} AS {query}")
+    *database, table = name.split(".")
+    pattern = re.compile(rf"version_(\d+)_[0-9a-f]{{12}}_{re.escape(table)}", re.IGNORECASE)
+    place = f" IN {_quote('.'.join(database))}" if database else ""
+    for row in spark.sql(f"SHOW TABLES{place} LIKE 'version_*_{table}'").collect():
+        match = pattern.fullmatch(row.tableName)
+        if match and row.tableName.lower() != version.split(".")[-1].lower() and time.time() - int(match[1]) > KEEP_VERSIONS:
+            spark.sql(f"DROP TABLE IF EXISTS {_quote('.'.join([*database, row.tableName]))}")
+
+
+def shown_table(spark: SparkSession, name: str) -> str:
+    """The table behind ``name``: the version that its view shows, or itself."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").filter("col_name = 'View Text'").collect():
+        if match := re.fullmatch(r"SELECT \* FROM ((?:`[^`]+`\.?)+)", row.data_type):
+            return match[1].replace("`", "")
+    return name
+
+
 def _register(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str, partition_by: list[str] | None) -> None:
     quoted = _quote(name)
     try:
@@ -144,11 +189,12 @@ def replace_partitions(df: DataFrame, name: str, root: str | None = None, column
     table is created when missing.
     """
     spark = df.sparkSession
-    if not spark.catalog.tableExists(name) or column not in [c.name for c in spark.catalog.listColumns(name) if c.isPartition]:
+    table = shown_table(spark, name) if spark.catalog.tableExists(name) else None
+    if table is None or column not in [c.name for c in spark.catalog.listColumns(table) if c.isPartition]:
         return replace_table(df, name, root, partition_by=[column])
     path = run_folder(root or warehouse_root(spark), name)
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
-    quoted = _quote(name)
+    quoted = _quote(table)
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted}").collect()}
     for value in _partition_dirs(spark, path, column):
         spec = f"`{column}` = '{value}'"
@@ -159,3 +205,10 @@ def replace_partitions(df: DataFrame, name: str, root: str | None = None, column
             spark.sql(f"ALTER TABLE {quoted} ADD PARTITION ({spec}) LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {quoted}")
     return spark.table(name)
+
+
+def drop_partition(spark: SparkSession, name: str, column: str, value: str) -> None:
+    """Take a partition out of table ``name``, if it is there. Its files stay."""
+    table = _quote(shown_table(spark, name))
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{column}` = '{value}')")
+    spark.sql(f"REFRESH TABLE {table}")

@@ -92,27 +92,3 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     """Scan raw table ``name`` under folder ``root`` and conform it to its declared schema."""
     declared = schema or SCHEMAS[name]
     return conform(spark.read.parquet(table_path(root, name)), declared)
-
-
-def add_columns(df: DataFrame, fields: T.StructType | list[T.StructField], if_not_exists: bool = True) -> DataFrame:
-    """Add typed NULL columns. Existing names are skipped (``if_not_exists``) or rejected."""
-    present = {c.lower() for c in df.columns}
-    clashes = [f.name for f in fields if f.name.lower() in present]
-    if clashes and not if_not_exists:
-        raise ValueError(f"columns already exist: {clashes}")
-    new = {f.name: F.lit(None).cast(f.dataType) for f in fields if f.name.lower() not in present}
-    return df.withColumns(new) if new else df
-
-
-def scan_layers(spark: SparkSession, table: str, suffix: str | None = None, geometry_type: str | None = None,
-                layer_col: str = "layer", geometry_col: str = "geometry") -> DataFrame:
-    """Rows of a stored layer table whose layer name ends with ``suffix`` and whose WKT geometry is
-    of ``geometry_type`` (e.g. 'POLYGON' also matches 'MULTIPOLYGON'). The layer filter prunes
-    partitions when the table is partitioned by layer."""
-    df = spark.table(table)
-    if suffix:
-        df = df.filter(F.col(layer_col).endswith(suffix))
-    if geometry_type:
-        tag = F.upper(F.regexp_extract(F.col(geometry_col), r"^\s*([A-Za-z]+)", 1))
-        df = df.filter(tag.endswith(geometry_type.upper()))
-    return df

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicspark.plans import epidemic, epidemic_sql
+from civicspark.sources.sinks import shown_table
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -93,7 +94,7 @@ def test_global_totals_one_row_on_empty(spark):
 
 
 def _location(spark, table, month):
-    rows = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION (month = '{month}')").collect()
+    rows = spark.sql(f"DESCRIBE FORMATTED {shown_table(spark, table)} PARTITION (month = '{month}')").collect()
     return next(r.data_type for r in rows if r.col_name == "Location")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicspark.plans import filings, filings_sql
+from civicspark.plans.publishing import published_layers
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -158,8 +159,8 @@ def test_conform_and_process(spark, root, scratch):
     assert sum(r.footprints for r in layers) == len(rows)
     stored = spark.table("filings_AR_footprints")
     assert stored.count() == len(rows) and stored.schema["geometry"].metadata.get("srid") == 4326
-    published = spark.table("filings_AR_published")
-    assert {r.dataset for r in published.select("dataset").distinct().collect()} <= {"DSL", "Cable", "Fiber", "Fixed_Wireless"}
+    published = published_layers(spark, "published").collect()
+    assert {r.dataset for r in published} <= {"DSL", "Cable", "Fiber", "Fixed_Wireless"} and sum(r.footprints for r in published) == len(rows)
     again = filings.run_process_filings(spark, root, out_root=scratch + "/layers").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, layers))
 
@@ -180,23 +181,3 @@ def test_approx_blocks_within_tolerance(spark, root, duck):
     assert set(got) == set(exact)
     for k, (n, b) in exact.items():
         assert got[k][0] == n and abs(got[k][1] - b) <= 0.1 * b
-
-
-def test_add_columns_and_scan_layers(spark, scratch):
-    from pyspark.sql import types as T
-
-    from civicspark.sources.sinks import replace_table
-    from civicspark.sources.tables import add_columns, scan_layers
-
-    # made-up layer rows for the test
-    df = spark.createDataFrame([("AR_A_DSL_12.2020", "POLYGON ((0 0, 1 0, 1 1, 0 0))"),
-                                ("AR_B_Fiber_12.2020", "multipolygon (((0 0, 1 0, 1 1, 0 0)))"),
-                                ("AR_C_DSL_06.2021", "POLYGON ((0 0, 1 0, 1 1, 0 0))")], "layer string, geometry string")
-    added = add_columns(df, [T.StructField("FCCForm477", T.StringType()), T.StructField("layer", T.StringType())])
-    assert added.columns == ["layer", "geometry", "FCCForm477"] and added.filter("FCCForm477 IS NOT NULL").count() == 0
-    with pytest.raises(ValueError):
-        add_columns(df, [T.StructField("LAYER", T.StringType())], if_not_exists=False)
-    replace_table(df, "layers_scan_test", scratch, partition_by=["layer"])
-    got = sorted(r.layer for r in scan_layers(spark, "layers_scan_test", suffix="_12.2020", geometry_type="POLYGON").collect())
-    assert got == ["AR_A_DSL_12.2020", "AR_B_Fiber_12.2020"]
-    assert [r.layer for r in scan_layers(spark, "layers_scan_test", geometry_type="MULTIPOLYGON").collect()] == ["AR_B_Fiber_12.2020"]
