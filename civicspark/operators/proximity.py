@@ -12,7 +12,6 @@ from civicspark.operators.graph import connected_components
 from civicspark.session import Scratch
 
 EARTH_RADIUS = 6_371_000.0  # metres
-CELL_BITS = 20
 
 
 def nearby_groups(places: DataFrame, max_gap: float, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
@@ -25,25 +24,23 @@ def nearby_groups(places: DataFrame, max_gap: float, latitude: str = "latitude",
     """
     step = 2 * EARTH_RADIUS * math.sin(max_gap / (2 * EARTH_RADIUS))  # straight through the globe
     side = step / math.sqrt(3) * (1 - 1e-9)
-    if side * (1 << CELL_BITS) < 2 * EARTH_RADIUS + 6 * side:
-        raise ValueError(f"max_gap must be at least {4 * EARTH_RADIUS / (1 << CELL_BITS):.0f} metres")
     lat, lon = F.radians(latitude), F.radians(longitude)
-    axes = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
-    cell = F.lit(0).cast("long")
-    for axis in axes:
-        cell = cell * (1 << CELL_BITS) + F.floor((F.col(axis) + EARTH_RADIUS) / side).cast("long") + 2
-    points = places.withColumns({name: value * EARTH_RADIUS for name, value in axes.items()}) \
-        .withColumn("_cell", F.coalesce(cell, -F.abs(F.xxhash64(*places.columns))))
-    points = Scratch(places.sparkSession, "nearby").keep(points)
-    cells = points.select("_cell").distinct()
-    ahead = [(a << 2 * CELL_BITS) + (b << CELL_BITS) + c for a, b, c in itertools.product(range(-2, 3), repeat=3) if (a, b, c) > (0, 0, 0)]
-    neighbours = cells.select("_cell", F.explode(F.array(*[F.lit(s).cast("long") for s in ahead])).alias("_by")) \
-        .select("_cell", (F.col("_cell") + F.col("_by")).alias("_other")).join(cells.withColumnRenamed("_cell", "_other"), "_other")
-    positions = points.select("_cell", *axes).distinct()
+    axes = {"_x": F.cos(lat) * F.cos(lon) * EARTH_RADIUS, "_y": F.cos(lat) * F.sin(lon) * EARTH_RADIUS, "_z": F.sin(lat) * EARTH_RADIUS}
+    cube = [f"{axis}_cube" for axis in axes]
+    scratch = Scratch(places.sparkSession, "nearby")
+    points = scratch.keep(places.withColumns(axes).withColumns({f"{axis}_cube": F.floor(F.col(axis) / side).cast("long") for axis in axes}))
+    # stored, so that the numbers given to the cubes stay the same wherever they are read
+    cubes = scratch.keep(points.select(*cube).dropna().distinct().withColumn("_cell", F.monotonically_increasing_id()))
+    ahead = [F.array(*map(F.lit, by)) for by in itertools.product(range(-2, 3), repeat=3) if by > (0, 0, 0)]
+    neighbours = cubes.withColumn("_by", F.explode(F.array(*ahead))) \
+        .select("_cell", *[(F.col(c) + F.col("_by")[i]).alias(c) for i, c in enumerate(cube)]) \
+        .join(cubes.withColumnRenamed("_cell", "_other"), cube).select("_cell", "_other")
+    positions = points.select(*cube, *axes).distinct().join(cubes, cube).select("_cell", *axes)
     others = positions.select(F.col("_cell").alias("_other"), *[F.col(a).alias(f"{a}2") for a in axes])
     apart = sum(((F.col(a) - F.col(f"{a}2")) ** 2 for a in axes), F.lit(0.0))
     links = neighbours.join(positions, "_cell").join(others, "_other").filter(apart <= step * step) \
         .select(F.col("_cell").alias("a"), F.col("_other").alias("b")).distinct()
     joined = connected_components(links)
-    return points.join(joined, F.col("_cell") == F.col("vertex"), "left") \
-        .select(*places.columns, F.coalesce("component", "_cell").alias("group"))
+    alone = -1 - F.abs(F.xxhash64(*places.columns) / 2).cast("long")
+    return points.join(cubes, cube, "left").join(joined, F.col("_cell") == F.col("vertex"), "left") \
+        .select(*places.columns, F.coalesce("component", "_cell", alone).alias("group"))

@@ -149,11 +149,14 @@ def location_footprints(locations: DataFrame, filings: DataFrame, cell: float =
 
     A footprint is the union of its blocks, so it contains the points that its blocks contain. Locations meet
     only blocks whose bounds share their cell of a grid, ``cell`` degrees wide; blocks then lead to footprints.
+    A polygon that can't be read fails the job with the name of its group, as in dissolving.
     """
     unit = 10 ** SCALE_DIGITS
     width = int(cell * unit)
     offers = kept_offers(filings)
-    shapes = offers.select("geometry").distinct().select("geometry", F.explode(parse_wkt("geometry")).alias("_p")) \
+    unreadable = F.raise_error(F.concat(F.lit("cannot place group "), F.col("_group"), F.lit(": a polygon's WKT cannot be read")))
+    shapes = offers.groupBy("geometry").agg(F.min(F.to_json(F.struct(*FOOTPRINT_KEYS))).alias("_group")) \
+        .select("geometry", F.explode(F.coalesce(parse_wkt("geometry"), unreadable)).alias("_p")) \
         .select("geometry", F.flatten(F.transform("_p", lambda r, i: ring_edges(r, i == 0))).alias("edges"))
     place = lambda c: F.floor(c / F.lit(width)).cast("long")
     bound = lambda pick, axis: place(pick(F.transform("edges", lambda e: e[axis])))
