@@ -47,3 +47,16 @@ def running_sum(value: str, keys: Sequence[str], order: str) -> Column:
     """Window: cumulative sum ordered by ``order`` on the default RANGE frame, so rows sharing an
     order value share a total; NULL until the first non-NULL value."""
     return F.sum(value).over(Window.partitionBy(*keys).orderBy(order))
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact median of ``value`` per group, as ``median``; NULL keys form a group.
+
+    Sketched quantiles first enclose the middle of each group. Values outside are then moved to the nearer bound, which
+    leaves the median as it is, so the exact step holds only the few distinct values near the middle, however large the group.
+    """
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(value, [0.499, 0.501], 10_000).alias("_b")) \
+        .select(*[F.col(k).alias(f"_{k}") for k in keys], "_b")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    middle = F.greatest(F.col("_b")[0], F.least(F.col("_b")[1], F.col(value)))
+    return df.join(bounds, same).groupBy(*keys).agg(F.median(middle).alias("median"))

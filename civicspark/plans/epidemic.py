@@ -322,6 +322,24 @@ def peak_wave_dates(deaths: DataFrame) -> DataFrame:
                        F.col("_p.new_cases_7d").alias("peak_7d"))
 
 
+def rollup_reconciliation(deaths: DataFrame) -> DataFrame:
+    """Per day and roll-up row of a continent or the world: its deaths against the sum over its countries.
+
+    Each day counts by its latest revisions, with the largest value where several tie. Text that is no integer is no value.
+    """
+    value = text_count(F.nullif(F.trim("new_deaths"), F.lit("")))
+    latest = lambda c, name: F.max(F.struct("updated_at", c.alias("v"))).v.alias(name)
+    days = deaths.groupBy("location", "date").agg(latest(value, "deaths"), latest(F.col("continent"), "continent"))
+    within = F.explode(F.array_distinct(F.array(F.col("continent"), F.lit("World"))))
+    sums = days.filter(non_blank("continent")).select(within.alias("location"), "date", "deaths").groupBy("location", "date") \
+        .agg(F.sum("deaths").alias("summed"), F.count("deaths").alias("countries"))
+    wholes = sums.select("location").distinct().withColumn("_whole", F.lit(True))
+    reported = days.filter(~non_blank("continent")).select("location", "date", F.col("deaths").alias("reported"))
+    return reported.join(wholes, "location", "left").filter("_whole OR location = 'World'").join(sums, SERIES_KEYS, "left").select(
+        *SERIES_KEYS, "reported", "summed", F.coalesce("countries", F.lit(0)).cast("bigint").alias("countries"),
+        (F.col("reported") - F.col("summed")).alias("gap"))
+
+
 # ---- jobs over the raw tables -------------------------------------------------------------
 
 def _deaths(spark: SparkSession, root: str) -> DataFrame:
@@ -431,3 +449,7 @@ def run_daily_country_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def run_peak_wave_dates(spark: SparkSession, root: str) -> DataFrame:
     return peak_wave_dates(_deaths(spark, root))
+
+
+def run_rollup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return rollup_reconciliation(_deaths(spark, root))

@@ -150,3 +150,15 @@ WITH w AS ({WEEKLY_CASES_SQL}), r AS (
   FROM w WHERE new_cases_7d IS NOT NULL)
 SELECT location, date AS peak_date, new_cases_7d AS peak_7d FROM r WHERE rk = 1
 """
+
+ROLLUP_RECONCILIATION_SQL = """
+WITH newest AS (SELECT location, date, max(updated_at) AS updated_at FROM epi_deaths GROUP BY ALL),
+     days AS (SELECT location, date, max(TRY_CAST(new_deaths AS BIGINT)) AS deaths, max(continent) AS continent
+              FROM epi_deaths JOIN newest USING (location, date, updated_at) GROUP BY ALL),
+     countries AS (SELECT * FROM days WHERE trim(continent) <> '')
+SELECT r.location, r.date, r.deaths AS reported, CAST(sum(c.deaths) AS BIGINT) AS summed, count(c.deaths) AS countries,
+  CAST(r.deaths - sum(c.deaths) AS BIGINT) AS gap
+FROM days r LEFT JOIN countries c ON c.date = r.date AND (r.location = 'World' OR r.location = c.continent)
+WHERE coalesce(trim(r.continent), '') = '' AND (r.location = 'World' OR r.location IN (SELECT continent FROM countries))
+GROUP BY r.location, r.date, r.deaths
+"""

@@ -77,3 +77,18 @@ SELECT FRN, list_sort(list(DISTINCT ProviderName) FILTER (WHERE ProviderName IS
   list_sort(list(DISTINCT TechCode)) AS tech_codes, count(DISTINCT GEOID10) AS blocks
 FROM block_filings GROUP BY FRN
 """
+
+FILING_HISTORY_SQL = """
+WITH days AS (SELECT FilingDate AS day, row_number() OVER (ORDER BY FilingDate) AS n FROM (SELECT DISTINCT FilingDate FROM filing_snapshots)),
+     counted AS (SELECT *, CASE WHEN TechCode IN (10, 11, 12, 20, 30) THEN 'DSL' WHEN TechCode BETWEEN 40 AND 43 THEN 'Cable'
+                             WHEN TechCode = 50 THEN 'Fiber' WHEN TechCode = 70 THEN 'Fixed Wireless' END AS TECH
+                 FROM filing_snapshots WHERE DBAName IS NOT NULL),
+     ranked AS (SELECT *, max(MaxAdDown) OVER (PARTITION BY TECH, DBAName, GEOID10, FilingDate) AS top FROM counted WHERE TECH IS NOT NULL),
+     offers AS (SELECT TECH, DBAName, GEOID10, n, top AS best_down, max(MaxAdUp) FILTER (WHERE MaxAdDown = top) AS best_up
+                FROM ranked JOIN days ON FilingDate = day GROUP BY ALL),
+     runs AS (SELECT *, n - row_number() OVER (PARTITION BY TECH, DBAName, GEOID10, best_down, best_up ORDER BY n) AS run FROM offers),
+     periods AS (SELECT TECH, DBAName, GEOID10, best_down, best_up, min(n) AS first, max(n) AS last FROM runs
+                 GROUP BY TECH, DBAName, GEOID10, best_down, best_up, run)
+SELECT TECH, DBAName, GEOID10, best_down, best_up, a.day AS valid_from, b.day AS valid_to
+FROM periods JOIN days a ON a.n = first LEFT JOIN days b ON b.n = last + 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicspark.functions.text import midnight, owner_address_parts, recode, split_first_comma
+from civicspark.operators.relational import group_medians
 from civicspark.sources.sinks import replace_table
 from civicspark.sources.tables import read_table
 
@@ -183,6 +184,25 @@ def parcel_address_conflicts(df: DataFrame) -> DataFrame:
     return per.filter(F.col("addresses") >= 2)
 
 
+def assessment_ratios(df: DataFrame, min_price: int = 100) -> DataFrame:
+    """Per tax district: how the assessor's values compare with sale prices.
+
+    ``median_ratio`` is the usual value per unit of price, ``dispersion`` the mean distance from it in percent of it. A
+    ``price_differential`` above 1 says that dear properties are valued lower than cheap ones. Sales under ``min_price``, which are
+    nominal transfers, and sales without a value don't count. Measures with a zero divisor are NULL.
+    """
+    if min_price < 1:
+        raise ValueError("min_price must be at least 1, as ratios need a price")
+    counted = df.filter((F.col("SalePrice") >= min_price) & F.col("TotalValue").isNotNull()) \
+        .select("TaxDistrict", "SalePrice", "TotalValue", (F.col("TotalValue") / F.col("SalePrice")).alias("ratio"))
+    medians = group_medians(counted, ["TaxDistrict"], "ratio").select(F.col("TaxDistrict").alias("_district"), "median")
+    return counted.join(medians, F.col("TaxDistrict").eqNullSafe(F.col("_district"))).groupBy("TaxDistrict", "median").agg(
+        F.count(F.lit(1)).alias("sales"), F.avg(F.abs(F.col("ratio") - F.col("median"))).alias("_apart"),
+        F.avg("ratio").alias("_mean"), F.try_divide(F.sum("TotalValue"), F.sum("SalePrice")).alias("_level")) \
+        .select("TaxDistrict", "sales", F.col("median").alias("median_ratio"), (F.try_divide("_apart", "median") * 100).alias("dispersion"),
+                F.try_divide("_mean", "_level").alias("price_differential"))
+
+
 # ---- jobs over the raw tables -------------------------------------------------------------
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -258,3 +278,7 @@ def run_approx_price_quantiles_by_land_use(spark: SparkSession, root: str) -> Da
 
 def run_parcel_address_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return parcel_address_conflicts(_sales(spark, root))
+
+
+def run_assessment_ratios(spark: SparkSession, root: str, min_price: int = 100) -> DataFrame:
+    return assessment_ratios(read_table(spark, root, "valued_sales"), min_price)

@@ -102,3 +102,11 @@ SELECT ParcelID, count(DISTINCT PropertyAddress) AS addresses, min(PropertyAddre
   max(PropertyAddress) AS largest_address, count(*) FILTER (WHERE PropertyAddress IS NULL) AS missing
 FROM housing_records GROUP BY ParcelID HAVING count(DISTINCT PropertyAddress) >= 2
 """
+
+ASSESSMENT_RATIOS_SQL = """
+WITH counted AS (SELECT *, TotalValue / SalePrice AS ratio FROM valued_sales WHERE SalePrice >= 100 AND TotalValue IS NOT NULL),
+     middle AS (SELECT TaxDistrict, median(ratio) AS m FROM counted GROUP BY ALL)
+SELECT c.TaxDistrict, count(*) AS sales, m AS median_ratio, 100 * avg(abs(ratio - m)) / nullif(m, 0) AS dispersion,
+  avg(ratio) / nullif(sum(TotalValue) / sum(SalePrice), 0) AS price_differential
+FROM counted c JOIN middle ON c.TaxDistrict IS NOT DISTINCT FROM middle.TaxDistrict GROUP BY c.TaxDistrict, m
+"""

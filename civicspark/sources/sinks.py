@@ -36,6 +36,13 @@ def run_folder(root: str, name: str) -> str:
     return os.path.join(root, name.replace(".", "_"), f"run-{stamp}-{unique_suffix()}")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that the folder ``path`` exists, and return it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
+
+
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
     """Make ``name`` show the data in ``path``, replacing what it showed before.

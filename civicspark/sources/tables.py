@@ -70,6 +70,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("YearBuilt", _I), ("Bedrooms", _I), ("FullBath", _I), ("HalfBath", _I),
     ),
 }
+# sales of another county, with the assessor's values for most of them
+SCHEMAS["valued_sales"] = SCHEMAS["housing_records"]
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

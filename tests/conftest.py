@@ -5,7 +5,7 @@ import pytest
 
 from civicspark.session import local_session
 
-TABLES = ["bsl_locations", "bsl_offers", "block_filings", "epi_deaths", "epi_vaccinations", "housing_records", "filing_snapshots"]
+TABLES = ["bsl_locations", "bsl_offers", "block_filings", "epi_deaths", "epi_vaccinations", "housing_records", "filing_snapshots", "valued_sales"]
 
 
 def data_root(scale: str = "sf0.01") -> str:

@@ -26,6 +26,7 @@ CASES = [
     ("vaccination_progress_latest", epidemic.run_vaccination_progress_latest, epidemic_sql.VACCINATION_PROGRESS_LATEST_SQL),
     ("monthly_continent_summary", epidemic.run_monthly_continent_summary, epidemic_sql.MONTHLY_CONTINENT_SUMMARY_SQL),
     ("peak_wave_dates", epidemic.run_peak_wave_dates, epidemic_sql.PEAK_WAVE_DATES_SQL),
+    ("rollup_reconciliation", epidemic.run_rollup_reconciliation, epidemic_sql.ROLLUP_RECONCILIATION_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("parcel_sale_history", housing.run_parcel_sale_history, housing_sql.PARCEL_SALE_HISTORY_SQL),
     ("sales_by_city_year", housing.run_sales_by_city_year, housing_sql.SALES_BY_CITY_YEAR_SQL),
     ("parcel_address_conflicts", housing.run_parcel_address_conflicts, housing_sql.PARCEL_ADDRESS_CONFLICTS_SQL),
+    ("assessment_ratios", housing.run_assessment_ratios, housing_sql.ASSESSMENT_RATIOS_SQL),
 ]
 
 
