@@ -1,10 +1,10 @@
-"""License notices in documents, recognised by how well a known wording helps to compress them.
+"""License notices in documents, recognised by how well known wordings help to compress them.
 
-Around every word that names a license, the stretch of the text nearest to a known wording is looked for, across line
-breaks. Stretches are compressed by themselves and again with the wording as a raw dictionary. The wording that saves
-the most is the likeliest source. The words that name the license must all be there, and few others may differ.
-A line of its own, such as a heading, may differ more than a stretch of running text, where a license may just be
-mentioned. SPDX tags name their licenses themselves.
+Around every phrase that speaks of rights, a block of words is cut out, across line breaks. It is compressed by itself and with
+each known wording as a raw dictionary. Wordings are tried in the order of the bytes they save. The first one that some
+stretch of the block repeats with few changed words is the notice; the words that name the license must all be there. What is left of
+the block is searched again. A line of its own, such as a heading, may differ more than a stretch of running text, where a
+license may just be mentioned. Denied licenses ("not released under") are no notices. SPDX tags name their licenses themselves.
 """
 
 from __future__ import annotations
@@ -41,13 +41,32 @@ WORDINGS = [
     ("AGPL-3.0", "gnu affero 3", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "mozilla 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "redistribution source binary", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("MPL-2.0", "mozilla 2.0", "Licensed under the Mozilla Public License 2.0."),
+    ("BSD-3-Clause", "bsd 3-clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "bsd 2-clause", "Licensed under the BSD 2-Clause License."),
+    ("ISC", "isc", "Licensed under the ISC License."),
+    ("ISC", "permission fee granted appear", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "permission fee granted", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("BSL-1.0", "boost 1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "permission granted organization accompanying", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("EPL-1.0", "eclipse 1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "eclipse 2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("Zlib", "permission granted anyone alter", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("Unlicense", "unencumbered public domain", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-3.0", "cc by 3.0", "Licensed under CC BY 3.0."),
+    ("CC-BY-SA-3.0", "cc by-sa 3.0", "Licensed under CC BY-SA 3.0."),
+    ("CC-BY-SA-3.0", "commons attribution-sharealike 3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-SA-4.0", "commons attribution-sharealike 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-4.0", "commons attribution 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "cc by 4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "cc by-sa 4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "cc by-nc 4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "cc0", "Dedicated to the public domain under CC0 1.0."),
     ("proprietary", "all rights reserved", "All rights reserved."),
 ]
-CANDIDATE = r"(?i)licen[sc]e|copyright|rights reserved|permission is hereby|redistribution and use|public domain"
+LEVEL = 12  # lower levels miss matches with short wordings
+CANDIDATE = r"(?i)licen[sc]e|copyright|rights reserved|permission (?:is|to use)\b|redistribution and use|public\s+domain|creative commons"
+DENIALS = {"not", "never", "neither", "nor", "longer", "isn", "aren", "wasn", "weren"}  # "isn't" is read as "isn" and "t"
 WORD = re.compile(r"(?!v[0-9])[a-z0-9]+(?:[.\-][a-z0-9]+)*", re.IGNORECASE | re.ASCII)
 SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.IGNORECASE)
 
@@ -56,15 +75,6 @@ def words_of(text: str) -> list[str]:
     return [w.lower() for w in WORD.findall(text)]
 
 
-def compressed_sizes(block: str, wording: str) -> tuple[int, int]:
-    """Compressed size of a block by itself and with the wording as a dictionary."""
-    import zstandard
-
-    data = block.encode(errors="replace")
-    dictionary = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return len(zstandard.ZstdCompressor(level=3).compress(data)), len(zstandard.ZstdCompressor(level=3, dict_data=dictionary).compress(data))
-
-
 def differences(known: list[str], given: list[str]) -> tuple[list[str], list[str]]:
     """Words missing from ``known`` and words added to it."""
     missing, added = [], []
@@ -75,29 +85,6 @@ def differences(known: list[str], given: list[str]) -> tuple[list[str], list[str
     return missing, added
 
 
-def recognise(block: str, wordings=WORDINGS, most_changed: float = 0.4) -> tuple[str, float, list[str], list[str]] | None:
-    """License of a block, the share of its compressed size that the wording saves, and the words missing and added.
-
-    Wordings are tried in the order of their savings until one is confirmed.
-    """
-    ranked = []
-    for k, (_, _, wording) in enumerate(wordings):
-        alone, helped = compressed_sizes(block, wording)
-        ranked.append((1 - helped / alone, -k))
-    given = words_of(block)
-    for saved, k in sorted(ranked, reverse=True):
-        name, naming, wording = wordings[-k]
-        known = words_of(wording)
-        if saved <= 0:
-            break
-        if not set(naming.split()) <= set(given):
-            continue
-        missing, added = differences(known, given)
-        if max(len(missing), len(added)) <= most_changed * len(known):
-            return name, saved, missing, added
-    return None
-
-
 def nearest_stretch(known: tuple[str, ...], naming: frozenset[str], given: tuple[str, ...], budget: int) -> tuple[int, int] | None:
     """Start and end of the part of ``given`` with the fewest changed words from ``known``; None above the budget.
 
@@ -118,65 +105,105 @@ def nearest_stretch(known: tuple[str, ...], naming: frozenset[str], given: tuple
 
 
 class Recogniser:
-    """Finds the notices of whole texts and remembers what it has compared."""
-
-    def __init__(self, wordings=WORDINGS, most_changed: float = 0.3):
-        self.wordings = []
-        for name, naming, wording in wordings:
-            known, naming = tuple(words_of(wording)), naming.split()
-            self.wordings.append((name, naming[0], known.index(naming[0]), frozenset(naming), known, int(most_changed * len(known)), wording))
-        self.line = lru_cache(100_000)(recognise)
-        self.nearest = lru_cache(100_000)(nearest_stretch)
-        self.sizes = lru_cache(100_000)(compressed_sizes)
-
-    def stretches(self, text: str) -> Iterator[tuple[int, int, int, tuple]]:
-        """(bytes saved, start, end, notice) of the stretches near to a wording; they may overlap."""
-        spans = [m.span() for m in WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
-        places: dict[str, list[int]] = {anchor: [] for _, anchor, *_ in self.wordings}
-        for i, word in enumerate(words):
-            if word in places:
-                places[word].append(i)
-        for name, anchor, before, naming, known, budget, wording in self.wordings:
-            for at in places[anchor]:
-                # a stretch within the budget that has the naming word lies in this window
-                low = max(at - before - budget, 0)
-                window = tuple(words[low:at + len(known) - before + budget])
-                if found := self.nearest(known, naming, window, budget):
-                    first, last = low + found[0], low + found[1] - 1
-                    start, end = spans[first][0], spans[last][1]
-                    while end < len(text) and not text[end].isalnum() and not text[end].isspace():
-                        end += 1
-                    alone, helped = self.sizes(" ".join(text[start:end].split()), wording)
-                    if helped < alone:
-                        yield alone - helped, start, end, (name, 1 - helped / alone, *differences(list(known), words[first:last + 1]))
-
-    def notices(self, text: str) -> list[tuple[int, str, float, list[str], list[str]]]:
+    """Finds the notices of whole texts and remembers the blocks that it has seen."""
+
+    def __init__(self, wordings=WORDINGS, most_changed: float = 0.3, most_changed_line: float = 0.4):
+        import zstandard
+
+        self.names = [(name, tuple(words_of(wording)), frozenset(naming.split())) for name, naming, wording in wordings]
+        self.most_changed, self.most_changed_line = most_changed, most_changed_line
+        # a block reaches this far to both sides of a phrase, so it holds any notice with that phrase
+        self.reach = max(len(known) + int(most_changed * len(known)) for _, known, _ in self.names)
+        self.alone = zstandard.ZstdCompressor(level=LEVEL)
+        self.helped = []
+        for _, _, wording in wordings:
+            dictionary = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(level=LEVEL)
+            self.helped.append(zstandard.ZstdCompressor(dict_data=dictionary))
+        self.in_block = lru_cache(100_000)(self._in_block)
+        self.in_line = lru_cache(100_000)(self._in_line)
+
+    def ranked(self, block: str) -> list[tuple[float, int]]:
+        """(share of the compressed size saved, wording) of all wordings that help to compress a block, best first."""
+        data = block.lower().encode(errors="replace")
+        alone = len(self.alone.compress(data))
+        saved = [(1 - len(c.compress(data)) / alone, k) for k, c in enumerate(self.helped)]
+        return sorted((s for s in saved if s[0] > 0), key=lambda s: (-s[0], s[1]))
+
+    def confirmed(self, words: tuple[str, ...]) -> tuple[int, int, float, int] | None:
+        """Start and end of the stretch that repeats the best confirmed wording, the share saved, and the wording."""
+        for saved, k in self.ranked(" ".join(words)):
+            _, known, naming = self.names[k]
+            if found := nearest_stretch(known, naming, words, int(self.most_changed * len(known))):
+                added = differences(list(known), list(words[found[0]:found[1]]))[1]
+                if DENIALS.isdisjoint([*words[max(found[0] - 4, 0):found[0]], *added]):
+                    return *found, saved, k
+        return None
+
+    def _in_block(self, words: tuple[str, ...]) -> tuple[int, int, tuple] | None:
+        """First and last word and the notice of the best confirmed wording in a block."""
+        held = set(words)
+        if not any(naming <= held for _, _, naming in self.names) or not (found := self.confirmed(words)):
+            return None
+        # ranked again on the stretch alone, where other words can't favour a similar wording
+        low, high = found[:2]
+        start, end, saved, k = self.confirmed(words[low:high]) or (0, high - low, *found[2:])
+        name, known, _ = self.names[k]
+        return low + start, low + end - 1, (name, saved, *differences(list(known), list(words[low + start:low + end])))
+
+    def _in_line(self, line: str) -> tuple | None:
+        """The notice that a whole line is."""
+        given = words_of(line)
+        held = set(given)
+        if not any(naming <= held for _, _, naming in self.names):
+            return None
+        for saved, k in self.ranked(line):
+            name, known, naming = self.names[k]
+            if naming <= held:
+                missing, added = differences(list(known), given)
+                if max(len(missing), len(added)) <= self.most_changed_line * len(known) and DENIALS.isdisjoint(added):
+                    return name, saved, missing, added
+        return None
+
+    def notices(self, text: str) -> list[tuple[int, str, float | None, list[str], list[str]]]:
         """(line, license, saved, missing, added) of every notice, in the order of the text."""
-        taken: list[tuple[int, int]] = []
+        spans = [m.span() for m in WORD.finditer(text)]
+        starts, words = [a for a, _ in spans], [text[a:b].lower() for a, b in spans]
+        taken: list[tuple[int, int]] = []  # first and last word of what is settled, in order
         found: list[tuple[int, tuple]] = []
 
-        def free(start: int, end: int) -> bool:
-            i = bisect.bisect(taken, (start, end))
-            return (i == 0 or taken[i - 1][1] <= start) and (i == len(taken) or end <= taken[i][0])
+        def word_at(place: int) -> int:
+            return max(bisect.bisect(starts, place) - 1, 0)
+
+        def gap(at: int) -> tuple[int, int] | None:
+            """The free words around a word: the first one, and the one after the last."""
+            i = bisect.bisect(taken, (at, len(words)))
+            if i and taken[i - 1][1] >= at:
+                return None
+            return taken[i - 1][1] + 1 if i else 0, taken[i][0] if i < len(taken) else len(words)
 
         for tag in SPDX_TAG.finditer(text):
-            alone, helped = self.sizes(tag[0], f"SPDX-License-Identifier: {tag[1]}")
             names = re.sub(r"(?i)\sWITH\s+\S+|[()]", " ", tag[1])
             for name in dict.fromkeys(re.sub(r"(?i)(-only|-or-later|\+)?\.?$", "", n) for n in re.split(r"(?i)\s+(?:AND|OR)\s+", names.strip())):
-                found.append((tag.start(), (name, 1 - helped / alone, [], [])))
-            taken.append(tag.span())
-        for _, start, end, notice in sorted(self.stretches(text), key=lambda s: (-s[0], s[1])):
-            if free(start, end):
-                found.append((start, notice))
-                bisect.insort(taken, (start, end))
-        start, starts = 0, []
+                found.append((tag.start(), (name, None, [], [])))
+            taken.append((word_at(tag.start()), word_at(tag.end() - 1)))
+        phrases = [word_at(m.start()) for m in re.finditer(CANDIDATE, text)]
+        for at in phrases:
+            while free := gap(at):
+                low, high = max(free[0], at - self.reach), min(free[1], at + self.reach)
+                if not (notice := self.in_block(tuple(words[low:high]))):
+                    break
+                bisect.insort(taken, (low + notice[0], low + notice[1]))
+                found.append((starts[low + notice[0]], notice[2]))
+        start, line_starts = 0, []
         for line in text.split("\n"):
-            starts.append(start)
-            if re.search(CANDIDATE, line) and free(start, start + len(line)) and (notice := self.line(line)):
-                found.append((start, notice))
+            line_starts.append(start)
+            if re.search(CANDIDATE, line) and (first := bisect.bisect_left(starts, start)) < len(starts):
+                free = gap(first)
+                if free and free[1] > word_at(start + len(line)) and (notice := self.in_line(line)):
+                    found.append((start, notice))
             start += len(line) + 1
-        return [(bisect.bisect(starts, at) - 1, *notice) for at, notice in sorted(found, key=lambda f: f[0])]
+        return [(bisect.bisect(line_starts, at) - 1, *notice) for at, notice in sorted(found, key=lambda f: f[0])]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +217,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def license_notices(docs: DataFrame) -> DataFrame:
     """Every known license notice in a document: a line of its own, part of a line, or wrapped over several.
 
-    Returns ``doc_id``, ``line`` (from 0, where the notice starts), ``license``, ``saved`` (share of the compressed size saved by the wording) and the words ``missing`` from
+    Returns ``doc_id``, ``line`` (from 0, where the notice starts), ``license``, ``saved`` (share of the compressed size saved by the wording, null for an SPDX tag) and the words ``missing`` from
     the known wording and ``added`` to it. Documents without a notice, and null or empty texts, have no row. Repeated
     rows are each reported, rows without ``doc_id`` with a null one.
     """
