@@ -129,13 +129,18 @@ def choose_responses(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     return records.join(repeated, "payload_digest", "left").withColumn("of", F.when(F.col("best") != key, F.col("best"))).drop("best")
 
 
+def plain_value(value: object) -> str:
+    """A header value with its control characters percent-encoded, as a line break would end the header."""
+    return re.sub(r"[\x00-\x1f\x7f]", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+
 def _record_id(archive: str, position: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{position}')}>"
 
 
 def _warc(fields: dict[str, object], block: bytes) -> bytes:
     """One record, compressed by itself as readers expect."""
-    lines = ["WARC/1.0", *(f"{name}: {value}" for name, value in fields.items() if value is not None), f"Content-Length: {len(block)}", "", ""]
+    lines = ["WARC/1.0", *(f"{name}: {plain_value(value)}" for name, value in fields.items() if value is not None), f"Content-Length: {len(block)}", "", ""]
     return gzip.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n", 5, mtime=0)
 
 

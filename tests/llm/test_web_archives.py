@@ -57,3 +57,29 @@ def test_damaged_archives_are_named(scratch):
     for bad in (data[:-30], data.replace(b"text/html 19\n", b"text/html 17\n"), data[90:], b"WARC/1.0\n"):
         with pytest.raises(web_archives.DamagedArchive, match="some.arc"):
             list(web_archives.records_of("some.arc", io.BytesIO(bad)))
+
+
+def test_control_characters_in_addresses_stay_within_their_header(spark, scratch):
+    os.makedirs(f"{scratch}/arc")
+    content = page(1, b"x")
+    with open(f"{scratch}/arc/a.arc", "wb") as f:
+        f.write(f"filedesc://a.arc 0.0.0.0 19990102 text/plain {len(FIRST)}\n{FIRST}\n".encode())
+        f.write(f"http://a.example/\r\tb\x00 192.0.2.1 19990102030405 text/html {len(content)}\n".encode() + content + b"\n")
+    found = web_archives.convert_archives(spark, f"{scratch}/arc", f"{scratch}/warc").collect()
+    assert [(r.number, r.url) for r in found] == [(1, "http://a.example/%0D%09b%00")]
+
+
+def test_responses_and_revisits_equal_plain_search(spark):
+    import random
+
+    rng = random.Random(2)
+    rows = [(f"a{rng.randrange(3)}", i, rng.choice([None, *range(20)]), str(rng.randrange(12)), rng.randrange(3)) for i in range(150)]
+    rows = [(a, p, n, f"{d}-{size}", size) for a, p, n, d, size in rows]  # equal payloads have equal sizes
+    records = spark.createDataFrame(rows, "archive string, position long, number long, payload_digest string, payload_bytes long")
+    for least in (0, 1, 3):
+        wanted = {}
+        for a, p, n, d, size in rows:
+            best = max(((-1 if m is None else m), b, q) for b, q, m, e, _ in rows if e == d)[1:]
+            wanted[a, p] = None if size < least or best == (a, p) else best
+        found = {(r.archive, r.position): r.of and (r.of.archive, r.of.position) for r in web_archives.choose_responses(records, least).collect()}
+        assert found == wanted
