@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.operators.graph import connected_components
+from civicspark.operators.relational import large
 from civicspark.session import Scratch
 
 EARTH_RADIUS = 6_371_000.0  # metres
@@ -34,13 +35,13 @@ def nearby_groups(places: DataFrame, max_gap: float, latitude: str = "latitude",
     ahead = [F.array(*map(F.lit, by)) for by in itertools.product(range(-2, 3), repeat=3) if by > (0, 0, 0)]
     neighbours = cubes.withColumn("_by", F.explode(F.array(*ahead))) \
         .select("_cell", *[(F.col(c) + F.col("_by")[i]).alias(c) for i, c in enumerate(cube)]) \
-        .join(cubes.withColumnRenamed("_cell", "_other"), cube).select("_cell", "_other")
-    positions = points.select(*cube, *axes).distinct().join(cubes, cube).select("_cell", *axes)
+        .join(large(cubes.withColumnRenamed("_cell", "_other")), cube).select("_cell", "_other")
+    positions = points.select(*cube, *axes).distinct().join(large(cubes), cube).select("_cell", *axes)
     others = positions.select(F.col("_cell").alias("_other"), *[F.col(a).alias(f"{a}2") for a in axes])
     apart = sum(((F.col(a) - F.col(f"{a}2")) ** 2 for a in axes), F.lit(0.0))
-    links = neighbours.join(positions, "_cell").join(others, "_other").filter(apart <= step * step) \
+    links = neighbours.join(large(positions), "_cell").join(large(others), "_other").filter(apart <= step * step) \
         .select(F.col("_cell").alias("a"), F.col("_other").alias("b")).distinct()
     joined = connected_components(links)
     alone = -1 - F.abs(F.xxhash64(*places.columns) / 2).cast("long")
-    return points.join(cubes, cube, "left").join(joined, F.col("_cell") == F.col("vertex"), "left") \
+    return points.join(large(cubes), cube, "left").join(large(joined), F.col("_cell") == F.col("vertex"), "left") \
         .select(*places.columns, F.coalesce("component", "_cell", alone).alias("group"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.operators.proximity import nearby_groups
-from civicspark.operators.relational import distinct_count_with_null, lexicographic_max
+from civicspark.operators.relational import distinct_count_with_null, large, lexicographic_max
 from civicspark.plans.filings import location_footprints
 from civicspark.sources.sinks import point_table, replace_table, run_folder, warehouse_root
 from civicspark.sources.tables import read_table
@@ -117,10 +117,10 @@ def unserved_locations(locations: DataFrame, offers: DataFrame, down: float = 25
 def unserved_areas(locations: DataFrame, offers: DataFrame, max_gap: float = 100, down: float = 25, up: float = 3) -> DataFrame:
     """Locations without an offer reaching the tier, grouped into areas in which none is more than ``max_gap``
     metres from the next. An area is named by its smallest location."""
-    unserved = locations.select("bsl_id", "latitude", "longitude", "unit_count").join(offers.filter(meets(down, up)), "bsl_id", "left_anti")
+    unserved = locations.select("bsl_id", "latitude", "longitude", "unit_count").join(large(offers.filter(meets(down, up))), "bsl_id", "left_anti")
     grouped = nearby_groups(unserved, max_gap)
     areas = grouped.groupBy("group").agg(F.min("bsl_id").alias("area"), F.count(F.lit(1)).alias("area_locations"), F.sum("unit_count").alias("area_units"))
-    return grouped.join(areas, "group").select("bsl_id", "area", "area_locations", "area_units")
+    return grouped.join(large(areas), "group").select("bsl_id", "area", "area_locations", "area_units")
 
 
 def filed_offers(locations: DataFrame, filings: DataFrame, down: float = 25, up: float = 3) -> DataFrame:
