@@ -181,7 +181,8 @@ OFFER_PROBLEMS = ["unknown_location", "missing_speed", "negative_speed", "missin
 def validate_offers(offers: DataFrame, locations: DataFrame) -> DataFrame:
     """Every offer row with ``problem``: its first problem, or NULL for a clean row."""
     known = locations.select("bsl_id").distinct().withColumn("_known", F.lit(True))
-    tagged = offers.join(known, "bsl_id", "left")
+    # only the ids are held in memory, a partition at a time; the many offers pass by unsorted
+    tagged = offers.join(known.hint("shuffle_hash"), "bsl_id", "left")
     down, up = F.col("mxadactdwn"), F.col("mxadactup")
     problem = (
         F.when(F.col("_known").isNull(), F.lit("unknown_location"))

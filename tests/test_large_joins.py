@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicspark.plans.coverage import unserved_areas
+from civicspark.plans.coverage import unserved_areas, validate_offers
 
 
 @pytest.fixture(scope="module")
@@ -19,3 +19,10 @@ def rows_without_broadcast(df):
 
 def test_unserved_areas(tables):
     assert rows_without_broadcast(unserved_areas(*tables)) == [(0, 0, 3, 6), (1, 0, 3, 6), (2, 0, 3, 6)]
+
+
+def test_validated_offers(tables):
+    locations, offers = tables
+    assert "ShuffledHashJoin" in validate_offers(offers, locations)._jdf.queryExecution().executedPlan().toString()
+    found = rows_without_broadcast(validate_offers(offers, locations).select("bsl_id", "problem").fillna("none"))
+    assert found == [(i, "none" if i < 6 else "unknown_location") for i in (3, 3, 4, 4, 5, 5, 6, 6)]
