@@ -141,7 +141,8 @@ def coverage_by_county(locations: DataFrame, offers: DataFrame, tiers=TIERS) ->
 
 def provider_reach(locations: DataFrame, offers: DataFrame, down: float = 100, up: float = 20) -> DataFrame:
     """Per (provider, technology): distinct known locations served, and those at the tier or better."""
-    known = offers.join(locations.select("bsl_id"), "bsl_id", "left_semi")
+    # only the ids are held in memory, a partition at a time; the many offers pass by unsorted
+    known = offers.join(locations.select("bsl_id").hint("shuffle_hash"), "bsl_id", "left_semi")
     per_location = known.groupBy("provider", "tech", "bsl_id").agg(F.max(meets(down, up)).alias("_fast"))
     return per_location.groupBy("provider", "tech").agg(
         F.count(F.lit(1)).alias("locations_any"),

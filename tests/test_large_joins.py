@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicspark.plans.coverage import unserved_areas, validate_offers
+from civicspark.plans.coverage import provider_reach, unserved_areas, validate_offers
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +26,8 @@ def test_validated_offers(tables):
     assert "ShuffledHashJoin" in validate_offers(offers, locations)._jdf.queryExecution().executedPlan().toString()
     found = rows_without_broadcast(validate_offers(offers, locations).select("bsl_id", "problem").fillna("none"))
     assert found == [(i, "none" if i < 6 else "unknown_location") for i in (3, 3, 4, 4, 5, 5, 6, 6)]
+
+
+def test_provider_reach(tables):
+    assert "ShuffledHashJoin" in provider_reach(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert rows_without_broadcast(provider_reach(*tables)) == [("Brand", "Fiber", 3, 3)]
