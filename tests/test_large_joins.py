@@ -2,6 +2,7 @@
 
 import pytest
 
+from civicspark.operators.dissolve import dissolve
 from civicspark.plans.coverage import provider_reach, unserved_areas, validate_offers
 
 
@@ -31,3 +32,10 @@ def test_validated_offers(tables):
 def test_provider_reach(tables):
     assert "ShuffledHashJoin" in provider_reach(*tables)._jdf.queryExecution().executedPlan().toString()
     assert rows_without_broadcast(provider_reach(*tables)) == [("Brand", "Fiber", 3, 3)]
+
+
+def test_texts_of_dissolved_groups(spark):
+    squares = spark.range(4).selectExpr("id % 2 AS grp", "id", "concat('POLYGON ((', id, ' 0, ', id + 1, ' 0, ', id + 1, ' 1, ', id, ' 1, ', id, ' 0))') AS geometry")
+    found = dissolve(squares, ["grp"], "id")
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.grp: (r.parts, r.area, r.geometry[:12]) for r in found.collect()} == {0: (2, 2.0, "MULTIPOLYGON"), 1: (2, 2.0, "MULTIPOLYGON")}
