@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicspark.operators.dissolve import DissolveError
+from civicspark.operators.relational import crowded_join
 from civicspark.plans import filings
 from civicspark.sources.sinks import replace_table
 from civicspark.sources.tables import SCHEMAS
@@ -44,6 +46,34 @@ def test_points_on_borders_are_inside_and_points_in_holes_are_not(spark):
     assert found[0].asDict() | {"bsl_id": 0} == {"bsl_id": 0, "TECH": "Fiber", "PROVIDER": "Legal", "PRVDER_DBA": "Brand", "FCC_FRN": "0001", "MxAdActDwn": 100.0, "MxAdActUp": 20.0}
 
 
+def test_locations_of_a_crowded_block_are_spread_and_each_is_paired_in_one_place(spark):
+    square = "POLYGON (({0} 0, {1} 0, {1} 0.001, {0} 0.001, {0} 0))"
+    left, right = square.format(0, 0.001), square.format(0.001, 0.002)
+    layer = spark.createDataFrame([(k, "1", "0001", "Legal", name, "Holding", "AR", block, 50, 1, 100.0, 20.0, 1, wkt) for k, (name, block, wkt) in enumerate(
+        [("A", "1", left), ("B", "1", left), ("C", "1", left), ("A", "2", right), ("D", "2", right)])], SCHEMAS["block_filings"])
+    # 4,000 locations in the left block, one of them listed twice, one on the border and one in the right block
+    points = [(i, 0.0001 + i * 1e-7, 0.0005) for i in range(4000)] + [(7, 0.0001, 0.0005), (5000, 0.001, 0.0005), (5001, 0.0015, 0.0005), (5002, None, 0.0005)]
+    places = spark.createDataFrame(points, "bsl_id long, longitude double, latitude double")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        found = filings.location_footprints(places, layer).select("bsl_id", "PRVDER_DBA", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    wanted = [(i, name) for i in range(4000) for name in "ABC"] + [(5000, name) for name in "ABCD"] + [(5001, "A"), (5001, "D")]
+    assert sorted((r.bsl_id, r.PRVDER_DBA) for r in found) == wanted
+    assert len({(r.bsl_id, r.task) for r in found}) == 4002
+    assert len({r.task for r in found if r.bsl_id < 4000}) > 1
+
+
+def test_a_crowded_join_makes_every_pair_once(spark):
+    many = spark.range(2500).selectExpr("id", "CASE WHEN id < 2000 THEN 1 WHEN id < 2400 THEN id END AS k")
+    few = spark.createDataFrame([(1, "a"), (1, "b"), (2100, "c"), (9999, "d"), (None, "e")], "k long, v string")
+    made = sorted((r.id, r.k, r.v) for r in crowded_join(many, few, ["k"], at_once=100).collect())
+    assert made == [(i, 1, v) for i in range(2000) for v in "ab"] + [(2100, 2100, "c")]
+
+
 def test_an_unreadable_polygon_fails_the_filings_job_with_its_group(spark):
     layer = filed(spark, ["POLYGON ((0 0, 1 0, 1 1, 0 0))", "POLYGON ((0 0, 1"])
     with pytest.raises(DissolveError, match="Brand"):
