provider_counts: share one provider set between the speed tiers

Symptom: provider_counts shuffled 69 MB for 30 MB of input, nearly all of it provider names.
Evidence: the aggregate per location kept a set of names for each of the four tiers, so a fast provider's name was sent up to four times, and locations with only slow offers sent empty sets.
Fix: one set holds each provider with the tiers it reaches, and all four counts read it; offers that reach no tier are dropped before the shuffle. coverage_report shares the set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 282 -> 260 s, shuffle 0.71 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 92 MB; at 6 GB of input CPU 872 -> 749 s, shuffle 4.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 84 -> 117 MB; with hot keys, at 1 GB of input CPU 552 -> 267 s, shuffle 0.61 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 32 -> 9 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -7,6 +7,8 @@ each per-key pick is an aggregate (partial aggregation before the shuffle) rathe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,13 +42,20 @@ def lexicographic_max(major: Column, minor: Column, where: Column | None = None)
     return F.max(F.when(cond, F.struct(major.alias("major"), minor.alias("minor"))))
 
 
-def distinct_count_with_null(value: Column, where: Column) -> Column:
+def distinct_count_with_null(value: Column, where: Column | Sequence[Column], which: int = 0) -> Column:
     """Aggregate: number of distinct ``value`` among rows meeting ``where``, NULL being one value.
 
+    Counts under several conditions share one set if each of them gets all the conditions and the place of its own,
+    ``which``. The set holds every value once with the conditions that it meets, instead of once per condition.
+
     Wrapping the value in a struct keeps NULL as a member of the set. Suitable where a key has
     few distinct values (providers per location), because the set travels in the aggregate buffer.
     """
-    return F.size(F.collect_set(F.when(where, F.struct(value.alias("v")))))
+    if isinstance(where, Column):
+        return F.size(F.collect_set(F.when(where, F.struct(value.alias("v")))))
+    met = F.struct(value.alias("v"), *[c.alias(f"c{i}") for i, c in enumerate(where)])
+    found = F.collect_set(F.when(reduce(or_, where), met))
+    return F.size(F.array_distinct(F.transform(F.filter(found, lambda m: m[f"c{which}"]), lambda m: m["v"])))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:

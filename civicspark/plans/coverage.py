@@ -15,6 +15,8 @@ the provider counts test every tier.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,15 +69,15 @@ def per_location_aggregates(offers: DataFrame, tiers=TIERS, classes=CLASSES) ->
             continue
         best = lexicographic_max(F.col("mxadactdwn"), F.col("mxadactup"), where=in_class(techs))
         aggs.append(best.alias(f"_best{cls}"))
-    for tier, down, up in tiers:
-        n = distinct_count_with_null(F.col("provider"), meets(down, up))
-        aggs.append(F.when(n > 0, n.cast("bigint")).alias(f"NumProviders{tier}"))
+    reached = [meets(down, up) for _, down, up in tiers]
+    for i, (tier, _, _) in enumerate(tiers):
+        aggs.append(distinct_count_with_null(F.col("provider"), reached, i).cast("bigint").alias(f"NumProviders{tier}"))
     grouped = offers.groupBy("bsl_id").agg(*aggs)
     outputs = [F.col("bsl_id"), *[F.col(c) for c in flag_columns(tiers, classes)]]
     for cls, techs in classes:
         if techs is not None:
             outputs += [F.col(f"_best{cls}.major").alias(f"MaxDown{cls}"), F.col(f"_best{cls}.minor").alias(f"MaxUp{cls}")]
-    outputs += [F.col(c) for c in count_columns(tiers)]
+    outputs += [F.when(F.col(c) > 0, F.col(c)).alias(c) for c in count_columns(tiers)]
     return grouped.select(*outputs)
 
 
@@ -98,7 +100,8 @@ def max_speeds(locations: DataFrame, offers: DataFrame, classes=CLASSES) -> Data
 
 def provider_counts(locations: DataFrame, offers: DataFrame, tiers=TIERS) -> DataFrame:
     """Per location the distinct providers meeting each tier, NULL instead of 0."""
-    return coverage_report(locations.select("bsl_id"), offers, tiers).select("bsl_id", *count_columns(tiers))
+    counted = offers.filter(reduce(or_, [meets(down, up) for _, down, up in tiers], F.lit(False)))
+    return coverage_report(locations.select("bsl_id"), counted, tiers).select("bsl_id", *count_columns(tiers))
 
 
 def unserved_locations(locations: DataFrame, offers: DataFrame, down: float = 25, up: float = 3) -> DataFrame:

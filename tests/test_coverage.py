@@ -53,6 +53,16 @@ def test_null_provider_counts_as_one(spark):
     assert rows[3].NumProviders25x3 is None
 
 
+def test_provider_counts_share_one_set(spark):
+    """Each provider's name travels once for all tiers, with the tiers that it reaches, and slow offers not at all."""
+    offers = _offers(spark, [(1, "A", "Fiber", 30.0, 5.0), (1, "A", "DSL", 1000.0, 1000.0), (1, None, "DSL", 100.0, 20.0), (1, None, None, 100.0, 100.0),
+                             (1, "a ", "DSL", 25.0, 3.0), (1, "B", "DSL", 25.0, None), (2, "A", "DSL", 10.0, 1.0), (None, "A", "DSL", 100.0, 20.0)])
+    found = coverage.provider_counts(spark.createDataFrame([(1,), (2,), (None,)], "bsl_id bigint"), offers)
+    assert {r.bsl_id: tuple(r)[1:] for r in found.collect()} == {1: (3, 2, 2, 1), 2: (None,) * 4, None: (None,) * 4}
+    partial = next(x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "partial_collect_set" in x)
+    assert partial.count("partial_collect_set") == 1
+
+
 def test_slow_offer_still_marks_basic_tier_served(spark):
     offers = _offers(spark, [(1, "A", "Fixed Wireless", 1.0, 0.5)])
     locs = spark.createDataFrame([(1,)], "bsl_id bigint")
