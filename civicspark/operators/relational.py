best_offer_per_location: bring the offers of a location together once

Symptom: best_offer_per_location shuffled 129 MB for 20 MB of input.
Evidence: whole offer rows were dealt out by all their columns to drop repeats (84 MB), which scattered each location's offers, so nearly every one was sent again for the figures per location (45 MB).
Fix: offers are dealt out by location, and repeats and figures are worked out there. Offers of the at most 100 most frequent locations, found by a bounded sketch, still lose their repeats across all tasks first, so a crowded location doesn't fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 741 -> 618 s, shuffle 1.32 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.49 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 403 -> 738 MB; at 6 GB of input CPU 3109 -> 1524 s, shuffle 5.54 -> 4.20 GB, spill 1.59 -> 0.00 GB, read 1.18 -> 2.96 GB, longest task 85 -> 20 s, peak JVM execution memory of a task 1074 -> 805 MB; with hot keys, at 1 GB of input CPU 578 -> 313 s, shuffle 1.10 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.47 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 336 -> 604 MB.

@@ -58,6 +58,12 @@ def distinct_count_with_null(value: Column, where: Column | Sequence[Column], wh
     return F.size(F.array_distinct(F.transform(F.filter(found, lambda m: m[f"c{which}"]), lambda m: m["v"])))
 
 
+def frequent_values(df: DataFrame, column: str, most: int = 100) -> list:
+    """Up to ``most`` values of ``column``, among them every one that a large share of the rows has. Reads the column once."""
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {most}, {10 * most})").alias("top")).first().top
+    return [row["item"] for row in found or []]
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``; exact repeats collapse.
 

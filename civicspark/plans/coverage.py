@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicspark.operators.proximity import nearby_groups
-from civicspark.operators.relational import distinct_count_with_null, large, lexicographic_max
+from civicspark.operators.relational import distinct_count_with_null, frequent_values, large, lexicographic_max
 from civicspark.plans.filings import location_footprints
 from civicspark.sources.sinks import point_table, replace_table, run_folder, warehouse_root
 from civicspark.sources.tables import read_table
@@ -162,7 +162,16 @@ def competition_distribution(locations: DataFrame, offers: DataFrame, down: floa
 
 
 def best_offer_per_location(offers: DataFrame) -> DataFrame:
-    """Per offered location: best (download, upload) pair, technologies present and distinct offers."""
+    """Per offered location: best (download, upload) pair, technologies present and distinct offers.
+
+    The offers of a location are brought together once, for all of its figures. Only those of the few most crowded
+    locations are made distinct across all tasks first, so that no task gets a large share of the table.
+    """
+    crowded = F.coalesce(F.col("bsl_id").isin(frequent_values(offers, "bsl_id")), F.lit(False))
+    return _best_offers(offers.filter(~crowded).repartition("bsl_id")).unionByName(_best_offers(offers.filter(crowded)))
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
     distinct_rows = offers.dropDuplicates()
     stats = distinct_rows.groupBy("bsl_id").agg(
         lexicographic_max(F.col("mxadactdwn"), F.col("mxadactup")).alias("_best"),

@@ -63,6 +63,19 @@ def test_provider_counts_share_one_set(spark):
     assert partial.count("partial_collect_set") == 1
 
 
+def test_offers_of_a_location_are_brought_together_once(spark):
+    rows = [(1, "A", "DSL", 10.0, None), (1, "A", "DSL", 10.0, None), (1, "B", None, 10.0, 2.0), (2, "A", "DSL", None, 5.0), (None, "A", "DSL", 5.0, 1.0), (None, "A", "DSL", 5.0, 1.0)]
+    crowd = [(3, f"P{i % 40}", "Fiber", float(i % 7), 1.0) for i in range(400)]
+    many = [(i, "A", "Cable", 50.0, -0.0 if i % 2 else 0.0) for i in range(1000, 3000)]
+    found = coverage.best_offer_per_location(_offers(spark, rows + crowd + many))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning") == 3  # the other two are of crowded locations
+    got = {r.bsl_id: tuple(r)[1:] for r in found.collect()}
+    assert {k: got.pop(k) for k in (1, 3, None)} == {1: (10.0, 2.0, 1, 2), 3: (6.0, 1.0, 1, 280), None: (5.0, 1.0, 1, 1)}
+    assert got == {i: (50.0, 0.0, 1, 1) for i in range(1000, 3000)}
+    assert coverage.best_offer_per_location(_offers(spark, rows).limit(0)).count() == 0
+
+
 def test_slow_offer_still_marks_basic_tier_served(spark):
     offers = _offers(spark, [(1, "A", "Fixed Wireless", 1.0, 0.5)])
     locs = spark.createDataFrame([(1,)], "bsl_id bigint")
