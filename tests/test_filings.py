@@ -111,6 +111,14 @@ def footprints(spark, root):
     return filings.run_provider_footprints(spark, root).collect()
 
 
+def test_stored_best_speeds_are_not_worked_out_again(spark, root):
+    layer = filings._filings(spark, root)
+    stored = spark.createDataFrame(filings.best_speed_per_block(layer).collect(), filings.best_speed_per_block(layer).schema)
+    kept = filings.kept_offers(layer, stored)
+    assert "Window" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, filings.kept_offers(layer).collect()))
+
+
 def test_footprints_match_raster_brute_force(spark, root, footprints):
     kept = filings.kept_offers(filings._filings(spark, root)).collect()
     groups = defaultdict(set)
